@@ -21,18 +21,23 @@ from pyspark.sql import functions as F
 from sabia.schemas import FLAT_FIELDS
 
 _MAX_VARINT_BYTES = 10
+_INT_VARINT_BYTES = 5
 
 
 def _byte_hex(b: Column) -> Column:
     return F.lpad(F.hex(b), 2, "0")
 
 
-def varint_hex(n: Column) -> Column:
-    """Zig-zag varint of a long (or int) as hex text."""
+def varint_hex(n: Column, max_bytes: int = _MAX_VARINT_BYTES) -> Column:
+    """Zig-zag varint of a long as hex text.
+
+    ``max_bytes`` bounds the groups generated: 10 covers any long, 5 any int
+    (string lengths, counts, array sizes), which keeps the generated code small.
+    """
     v = n.cast("long")
     zz = F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
     parts = []
-    for i in range(_MAX_VARINT_BYTES):
+    for i in range(max_bytes):
         group = F.shiftrightunsigned(zz, 7 * i)
         more = F.shiftrightunsigned(zz, 7 * (i + 1)) != 0
         byte = (group.bitwiseAND(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
@@ -45,7 +50,7 @@ def varint_hex(n: Column) -> Column:
 
 def string_hex(s: Column) -> Column:
     """Length-prefixed UTF-8 string as hex text."""
-    return F.concat(varint_hex(F.octet_length(s)), F.hex(F.encode(s, "UTF-8")))
+    return F.concat(varint_hex(F.octet_length(s), _INT_VARINT_BYTES), F.hex(F.encode(s, "UTF-8")))
 
 
 def double_hex(d: Column) -> Column:
@@ -67,14 +72,17 @@ def array_hex(arr: Column, item_hex) -> Column:
     """An array as a single block followed by the end marker; empty is just 00."""
     items = F.array_join(F.transform(arr, item_hex), "")
     return F.when(F.size(arr) > 0,
-                  F.concat(varint_hex(F.size(arr)), items, F.lit("00"))).otherwise(F.lit("00"))
+                  F.concat(varint_hex(F.size(arr), _INT_VARINT_BYTES), items, F.lit("00"))) \
+        .otherwise(F.lit("00"))
 
 
 def _field_hex(c: Column, kind: str, nullable: bool) -> Column:
     if nullable:
         return nullable_string_hex(c, null_first=False)
-    if kind in ("long", "int"):
+    if kind == "long":
         return varint_hex(c)
+    if kind == "int":
+        return varint_hex(c, _INT_VARINT_BYTES)
     if kind == "double":
         return double_hex(c)
     return string_hex(c)

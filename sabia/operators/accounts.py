@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sabia.sources.lookups import broadcast_if_bounded
 
 PROFILE_FIELDS = ["screen_name", "name", "location", "description", "lang",
                   "followers_count", "statuses_count"]
@@ -122,8 +121,8 @@ def mention_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .select(F.col("b").alias("node"), "label")
         nearest = labels.unionByName(spread).groupBy("node") \
             .agg(F.min("label").alias("label")).checkpoint()
-        lookup = broadcast_if_bounded(nearest.select(F.col("node").alias("_n"),
-                                                     F.col("label").alias("_l")))
+        lookup = nearest.select(F.col("node").alias("_n"),
+                                                     F.col("label").alias("_l"))
         jumped = nearest.join(lookup, F.col("label") == F.col("_n"), "left") \
             .select("node", F.least("label", F.coalesce("_l", "label")).alias("label")) \
             .checkpoint()

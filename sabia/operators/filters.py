@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sabia.functions.text import fold_accents, track_tokens
-from sabia.sources.lookups import (MAX_INLINE_ROWS, bounded_collect,
-                                   broadcast_if_bounded)
+from sabia.sources.lookups import MAX_INLINE_ROWS, bounded_collect
 
 _TRACK_FLAG = "_tracked"
 
@@ -67,10 +66,10 @@ def _with_track_flag_by_join(df: DataFrame, terms: DataFrame, text_col: str) ->
                                      F.concat(F.lit("@"), "_word")))).alias("_tok"))
     tokens = rows.select("_rid", F.explode(F.array_distinct(track_tokens(F.col(text_col))))
                          .alias("_tok"))
-    matched = (tokens.join(broadcast_if_bounded(accepted), "_tok")
+    matched = (tokens.join(accepted, "_tok")
                .select("_rid", "_tid", "_wpos").distinct()
                .groupBy("_rid", "_tid").agg(F.count("*").alias("_hit"))
-               .join(broadcast_if_bounded(sizes), "_tid")
+               .join(sizes, "_tid")
                .where(F.col("_hit") == F.col("_nwords"))
                .select("_rid").distinct().withColumn(_TRACK_FLAG, F.lit(True)))
     return (rows.join(matched, "_rid", "left")
@@ -119,7 +118,7 @@ def follow_filter(df: DataFrame, followed: DataFrame, terms: DataFrame | None =
     user_id = F.col("user.id") if user_id is None else user_id
     ids = (followed.select(F.col("user_id").alias("_fid")).where(F.col("_fid").isNotNull())
            .distinct().withColumn("_followed", F.lit(True)))
-    joined = df.join(broadcast_if_bounded(ids), user_id == F.col("_fid"), "left").drop("_fid")
+    joined = df.join(ids, user_id == F.col("_fid"), "left").drop("_fid")
     keep = F.col("_followed").isNotNull()
     if terms is not None:
         joined = with_track_flag(joined, terms, text_col)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sabia.functions.dates import parse_epoch_millis, parse_feed_time
 from sabia.functions.text import normalize_tag
-from sabia.sources.lookups import broadcast_if_bounded
 
 
 def earliest_deliveries(statuses: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def mention_graph_edges(statuses: DataFrame) -> DataFrame:
 def followed_user_activity(statuses: DataFrame, followed: DataFrame) -> DataFrame:
     """Posts, deliveries, first/last creation and mentions of each followed account."""
     accounts = followed.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    account_keys = broadcast_if_bounded(accounts)
+    account_keys = accounts
     authored = statuses.select(F.col("user.id").alias("user_id"), "id",
                                parse_feed_time(F.col("created_at")).alias("_ts")) \
         .join(account_keys, "user_id", "left_semi") \

@@ -61,13 +61,15 @@ def hashtag_messages(statuses: DataFrame, terms: DataFrame, langs: list[str] | N
     return fanned.select("_created", "id", "received_at", "pos", F.col("text").alias("value"))
 
 
-HASHTAG_ORDER = [F.col("_created").asc_nulls_last(), F.col("id").asc(),
-                 F.col("received_at").asc(), F.col("pos").asc()]
+def hashtag_order() -> list[Column]:
+    """Creation time (unknown last), then id, arrival time and hashtag position."""
+    return [F.col("_created").asc_nulls_last(), F.col("id").asc(),
+            F.col("received_at").asc(), F.col("pos").asc()]
 
 
 def keyed_hashtag_messages(messages: DataFrame, topic: str, start: int | Column = 0) -> DataFrame:
     """Key each message by its position in creation order, as decimal text."""
-    numbered = gapless_index(messages, HASHTAG_ORDER, start)
+    numbered = gapless_index(messages, hashtag_order(), start)
     return numbered.select(F.lit(topic).alias("topic"),
                            F.col("_index").cast("string").alias("key"), "value")
 

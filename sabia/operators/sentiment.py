@@ -15,7 +15,6 @@ from sabia.functions.dates import time_buckets
 from sabia.functions.text import tokenize
 from sabia.operators.filters import track_filter, user_lang_filter
 from sabia.operators.projections import compact_columns, created_ts
-from sabia.sources.lookups import broadcast_if_bounded
 
 SCORE_COLUMNS = ["negativo", "positivo", "valencia_media", "alerta_media"]
 OUTPUT_WORD_COLUMNS = ["palavra", *SCORE_COLUMNS]
@@ -35,7 +34,7 @@ def explode_filtered_tokens(df: DataFrame, tokens: Column, stopwords: DataFrame,
     repeat it in an inferred non-empty filter.
     """
     words = df.select(*keep, F.explode(tokens).alias("palavra"))
-    stops = broadcast_if_bounded(stopwords.select(F.col("word").alias("_stop")).distinct())
+    stops = stopwords.select(F.col("word").alias("_stop")).distinct()
     return words.join(stops, F.col("palavra") == F.col("_stop"), "left_anti")
 
 
@@ -46,10 +45,10 @@ def attach_scores(words: DataFrame, polarity: DataFrame, affect: DataFrame,
     With ``hits`` the output also says whether each lexicon matched
     (``_pol_hit``, ``_aff_hit``), which null scores alone cannot tell.
     """
-    pol = broadcast_if_bounded(polarity.select(
-        F.col("palavra").alias("_pk"), "negativo", "positivo"))
-    aff = broadcast_if_bounded(affect.select(
-        F.col("palavra").alias("_ak"), "valencia_media", "alerta_media"))
+    pol = polarity.select(
+        F.col("palavra").alias("_pk"), "negativo", "positivo")
+    aff = affect.select(
+        F.col("palavra").alias("_ak"), "valencia_media", "alerta_media")
     return (words
             .join(pol, F.col("palavra") == F.col("_pk"), "left")
             .join(aff, F.col("palavra") == F.col("_ak"), "left")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sabia.sources.lookups import broadcast_if_bounded
 
 
 def _score_aggs() -> list[Column]:
@@ -139,10 +138,3 @@ def lexicon_key_audit(lexicon: DataFrame, name: str, score_cols: list[str]) -> D
                           "rows", (F.col("_tuples") > 1).alias("conflicting")) \
         .where(F.col("issue").isNotNull())
 
-
-def keyed_flags(words: DataFrame, lexicon: DataFrame, flag: str) -> DataFrame:
-    """Mark rows whose word is a key of ``lexicon`` (distinct keys, broadcast when bounded)."""
-    keys = lexicon.select(F.col("palavra").alias("_key")).where(F.col("_key").isNotNull()) \
-        .distinct().withColumn(flag, F.lit(True))
-    return words.join(broadcast_if_bounded(keys), F.col("palavra") == F.col("_key"), "left") \
-        .drop("_key").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -9,7 +9,6 @@ from sabia.operators import messages as M
 from sabia.operators.filters import with_track_flag
 from sabia.operators.sentiment import collected_posts, sentiment_words
 from sabia.plans.sentiment import load_stopwords, load_terms
-from sabia.sources.lookups import broadcast_if_bounded
 from sabia.sources.tables import (read_affect_lexicon, read_polarity_lexicon,
                                   read_raw_messages)
 
@@ -49,8 +48,8 @@ def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     scrubs = notices.where(F.col("kind") == "scrub_geo") \
         .groupBy(F.col("user_id").alias("_su")).agg(F.max("up_to_status_id").alias("_upto")) \
         .where(F.col("_su").isNotNull())
-    kept = posts.join(broadcast_if_bounded(deleted), F.col("id") == F.col("_del"), "left_anti")
-    joined = kept.join(broadcast_if_bounded(scrubs), F.col("user.id") == F.col("_su"), "left")
+    kept = posts.join(deleted, F.col("id") == F.col("_del"), "left_anti")
+    joined = kept.join(scrubs, F.col("user.id") == F.col("_su"), "left")
     scrubbed = F.coalesce(F.col("_upto") >= F.col("id"), F.lit(False))
     return joined.select(
         "seq", "id", F.col("user.id").alias("user_id"), "created_at", "text",

@@ -1,9 +1,10 @@
 """Watch list and stop list loaders, and size checks for lookup tables.
 
 Lookup tables (lexicons, stop list, watch list, followed accounts) are fixed
-in size while the feed grows. They are broadcast or inlined only after a
-bounded check of their row count; past the bound the callers fall back to a
-shuffle join.
+in size while the feed grows. Joins with them are broadcast only when
+Spark's size estimate is under the broadcast threshold; short lists (terms,
+stop words) are inlined into expressions only after a bounded row check,
+and past the bound the callers fall back to joins.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 
 # Largest lookup inlined into an expression (watch list terms, stop words).
 MAX_INLINE_ROWS = 10_000
-# Largest lookup broadcast to every executor (lexicons, followed accounts).
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def bounded_collect(df: DataFrame, max_rows: int) -> list[Row] | None:
@@ -27,16 +26,6 @@ def bounded_collect(df: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast for a lookup whose row count is proven under the bound.
-
-    Past the bound the plain DataFrame is returned and Spark picks a shuffle
-    join (AQE can still convert it when the runtime size is small).
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 def watchlist_terms(lines: DataFrame) -> DataFrame:
     """Tracked terms from the watch-list lines: ``pos int, term string``.
 

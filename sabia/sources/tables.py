@@ -23,19 +23,46 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it yields fewer partitions than cores.
+
+    Text cleaning and JSON parsing are CPU-bound; a small file with a single
+    row group scans as one task. Large inputs already have at least as many
+    partitions as cores and are returned unchanged, so no shuffle is added
+    at scale. Filters and column pruning are still pushed below the shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed posts as landed, one row per delivery (redeliveries included)."""
-    return read_table(spark, tables_dir, "statuses")
+    return spread(read_table(spark, tables_dir, "statuses"))
 
 
-def read_status_stream(spark: SparkSession, path: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed posts as an unbounded stream of Parquet files, with the declared schema."""
+def _stream_reader(spark: SparkSession, schema, path: str,
+                   max_files_per_trigger: int | None):
+    """A file-stream reader for a folder, or for one file (its folder, filtered by name)."""
     use_utc(spark)
-    reader = spark.readStream.schema(STATUS_ROW)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        reader = reader.option("pathGlobFilter", hpath.getName())
+        path = hpath.getParent().toString()
+    return reader, path
+
+
+def read_status_stream(spark: SparkSession, path: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed posts as an unbounded stream of Parquet files, with the declared schema."""
+    reader, location = _stream_reader(spark, STATUS_ROW, path, max_files_per_trigger)
+    return reader.parquet(location)
 
 
 def read_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,11 +76,9 @@ def read_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_raw_message_stream(spark: SparkSession, path: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    use_utc(spark)
-    reader = spark.readStream.schema(RAW_MESSAGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    """Raw feed lines as an unbounded stream of Parquet files."""
+    reader, location = _stream_reader(spark, RAW_MESSAGE, path, max_files_per_trigger)
+    return reader.parquet(location)
 
 
 def read_watchlist_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ from sabia.sources.tables import (read_affect_lexicon, read_polarity_lexicon,
 from sabia.session import work_path
 
 ONE_MINUTE = {"processingTime": "1 minute"}
+# Backfills and the query functions below: every available file, then stop.
+AVAILABLE_NOW = {"availableNow": True}
 SENTIMENT_COLUMNS = ["id", "createAt", "nome", "latitude", "longitude", "descricao", "palavra",
                      "negativo", "positivo", "valencia_media", "alerta_media"]
 COLLECTOR_SCHEMA = ("id bigint, createAt string, nome string, latitude double, "
@@ -275,14 +277,16 @@ def sentiment_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming collector over the statuses table; return the written rows."""
     work = work_path(spark, "sentiment_collector")
     _drain(start_sentiment_collector(spark, table_path(tables_dir, "statuses"), tables_dir,
-                                     f"{work}/out", f"{work}/checkpoint"))
+                                     f"{work}/out", f"{work}/checkpoint",
+                trigger=AVAILABLE_NOW))
     return spark.read.schema(COLLECTOR_SCHEMA).parquet(f"{work}/out")
 
 
 def lexicon_refresh_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_path(spark, "lexicon_refresh_collector")
     _drain([start_lexicon_refresh_collector(spark, table_path(tables_dir, "statuses"),
-                                            tables_dir, f"{work}/out", f"{work}/checkpoint")])
+                                            tables_dir, f"{work}/out", f"{work}/checkpoint",
+                trigger=AVAILABLE_NOW)])
     if not path_exists(spark, f"{work}/out"):
         return spark.createDataFrame([], COLLECTOR_SCHEMA)
     return spark.read.parquet(f"{work}/out").select(*COLLECTOR_SCHEMA_COLUMNS)
@@ -294,7 +298,8 @@ COLLECTOR_SCHEMA_COLUMNS = [*SENTIMENT_COLUMNS, "dt", "hour", "batch_ms"]
 def hashtag_publisher_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_path(spark, "hashtag_publisher_stream")
     _drain([start_hashtag_publisher(spark, table_path(tables_dir, "statuses"), tables_dir,
-                                    f"{work}/out", f"{work}/checkpoint")])
+                                    f"{work}/out", f"{work}/checkpoint",
+                trigger=AVAILABLE_NOW)])
     schema = "topic string, key string, value string"
     if not path_exists(spark, f"{work}/out"):
         return spark.createDataFrame([], schema)
@@ -304,14 +309,16 @@ def hashtag_publisher_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_path(spark, "dedup_status_stream")
     _drain([start_status_dedup(spark, table_path(tables_dir, "statuses"), f"{work}/out",
-                               f"{work}/checkpoint")])
+                               f"{work}/checkpoint",
+                trigger=AVAILABLE_NOW)])
     return spark.read.parquet(f"{work}/out")
 
 
 def running_hashtag_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_path(spark, "running_hashtag_counts_stream")
     _drain([start_hashtag_counts(spark, table_path(tables_dir, "statuses"), f"{work}/out",
-                                 f"{work}/checkpoint")])
+                                 f"{work}/checkpoint",
+                trigger=AVAILABLE_NOW)])
     if not path_exists(spark, f"{work}/out"):
         return spark.createDataFrame([], "tag string, occurrences bigint, deliveries bigint")
     return latest_counts(spark.read.parquet(f"{work}/out"))
@@ -320,5 +327,6 @@ def running_hashtag_counts_stream(spark: SparkSession, tables_dir: str) -> DataF
 def sentiment_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_path(spark, "sentiment_minute_stream")
     _drain([start_sentiment_minutes(spark, table_path(tables_dir, "statuses"), tables_dir,
-                                    f"{work}/out", f"{work}/checkpoint")])
+                                    f"{work}/out", f"{work}/checkpoint",
+                trigger=AVAILABLE_NOW)])
     return spark.read.parquet(f"{work}/out")
