@@ -39,8 +39,11 @@ def varint_hex(n: Column, max_bytes: int = _MAX_VARINT_BYTES) -> Column:
     parts = []
     for i in range(max_bytes):
         group = F.shiftrightunsigned(zz, 7 * i)
-        more = F.shiftrightunsigned(zz, 7 * (i + 1)) != 0
-        byte = (group.bitwiseAND(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
+        if 7 * (i + 1) < 64:  # shift counts wrap at 64, so the last group has no successor
+            flag = F.when(F.shiftrightunsigned(zz, 7 * (i + 1)) != 0, F.lit(0x80)).otherwise(F.lit(0))
+        else:
+            flag = F.lit(0)
+        byte = group.bitwiseAND(0x7F).bitwiseOR(flag)
         if i == 0:
             parts.append(_byte_hex(byte))
         else:
