@@ -9,6 +9,8 @@ from sabia.operators import messages as M
 from sabia.operators.filters import with_track_flag
 from sabia.operators.sentiment import collected_posts, sentiment_words
 from sabia.plans.sentiment import load_stopwords, load_terms
+from sabia.sinks.files import write_table, write_time_partitioned
+from sabia.sinks.messages import publish
 from sabia.sources.tables import (read_affect_lexicon, read_polarity_lexicon,
                                   read_raw_messages)
 
@@ -83,3 +85,20 @@ def raw_sentiment_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment_words(kept, read_polarity_lexicon(spark, tables_dir),
                            read_affect_lexicon(spark, tables_dir),
                            load_stopwords(spark, tables_dir), extra=["seq"])
+
+
+def run_quarantine(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Write the lines that are not JSON to their own table."""
+    write_table(M.quarantine_unparsed(read_raw_messages(spark, tables_dir)), out_path)
+
+
+def run_raw_relay(spark: SparkSession, tables_dir: str, n: int = 1000, topic: str = "hadoop",
+                  sink_format: str = "kafka", path: str | None = None,
+                  options: dict[str, str] | None = None) -> None:
+    """Publish the first ``n`` passing lines, keyless, and stop."""
+    publish(raw_relay(spark, tables_dir, n, topic), sink_format, path, options)
+
+
+def run_raw_sentiment_backfill(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Write the raw-line backfill as Parquet partitioned by dt, hour and batch_ms."""
+    write_time_partitioned(raw_sentiment_backfill(spark, tables_dir), out_path)

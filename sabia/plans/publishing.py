@@ -16,6 +16,7 @@ from sabia.operators.messages import parse_posts
 from sabia.operators.projections import flat_columns, hashtag_fanout as _fanout
 from sabia.operators.projections import summary_columns
 from sabia.plans.sentiment import load_terms
+from sabia.sinks.messages import publish
 from sabia.sources.tables import read_followed_users, read_raw_messages, read_statuses
 
 FIREHOSE_TOPIC = "twitter-firehose"
@@ -77,3 +78,10 @@ def encode_summary_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("received_at").alias("_received"), *summary_columns())
     return summary.where(summary_record_complete()).select(
         "id", F.col("_received").alias("received_at"), summary_record_avro().alias("value"))
+
+
+def run_hashtag_publisher(spark: SparkSession, tables_dir: str, servers: str,
+                          topic: str = "hashtags", lang: str = "pt") -> None:
+    """Publish the hashtag messages to Kafka, waiting for every in-sync replica."""
+    publish(hashtag_publisher(spark, tables_dir, topic, lang), "kafka",
+            options={"kafka.bootstrap.servers": servers, "kafka.acks": "all"})

@@ -75,10 +75,17 @@ def read_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_raw_message_stream(spark: SparkSession, path: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw feed lines as an unbounded stream of Parquet files."""
+                            max_files_per_trigger: int | None = None,
+                            lateness: str = "1 hour") -> DataFrame:
+    """Raw feed lines as an unbounded stream of Parquet files, one row per ``seq``.
+
+    Copies of one line share ``seq`` and arrival time, so they are dropped
+    within a watermark on ``received_at``: the de-duplication state only
+    spans ``lateness`` of arrivals instead of every offset ever seen.
+    """
     reader, location = _stream_reader(spark, RAW_MESSAGE, path, max_files_per_trigger)
-    return reader.parquet(location)
+    return reader.parquet(location).withWatermark("received_at", lateness) \
+        .dropDuplicatesWithinWatermark(["seq"])
 
 
 def read_watchlist_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

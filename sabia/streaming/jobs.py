@@ -21,11 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sabia.functions.text import normalize_tag
 from sabia.operators.filters import inline_terms
+from sabia.operators.messages import parse_posts
 from sabia.operators.projections import split_user
-from sabia.operators.publish import hashtag_messages, keyed_hashtag_messages
+from sabia.operators.publish import (avro_messages, flat_json, flat_posts, flat_rejects,
+                                     hashtag_messages, keyed_hashtag_messages)
 from sabia.operators.sentiment import collected_posts, sentiment_words
 from sabia.plans.sentiment import load_stopwords, load_terms
-from sabia.sources.tables import (read_affect_lexicon, read_polarity_lexicon,
+from sabia.sources.tables import (read_affect_lexicon, read_followed_users,
+                                  read_polarity_lexicon, read_raw_message_stream,
                                   read_status_stream, table_path)
 from sabia.session import work_path
 
@@ -261,6 +264,42 @@ def start_sentiment_minutes(spark: SparkSession, source: str, tables_dir: str, o
             .option("checkpointLocation", checkpoint).trigger(**trigger).start(out_path))
 
 
+def start_avro_publisher(spark: SparkSession, source: str, tables_dir: str, topic: str,
+                         checkpoint: str, rejects_path: str, sink_format: str = "kafka",
+                         sink_path: str | None = None,
+                         sink_options: dict[str, str] | None = None, echo: bool = False,
+                         trigger: dict | None = None,
+                         max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Publish flat Avro records of kept posts from raw feed lines, as a stream.
+
+    Lines are parsed with the declared schema; notices, other JSON and
+    unparsable lines publish nothing. Posts by followed accounts or with
+    tracked terms are flattened; complete records go to the message sink
+    (keyless, binary), incomplete ones to the rejects table with the first
+    missing field. Each output is its own query with its own checkpoint, so
+    a restart resumes every one where it stopped. ``echo`` adds a console
+    query printing each published record as JSON.
+    """
+    trigger = trigger or ONE_MINUTE
+    lines = read_raw_message_stream(spark, source, max_files_per_trigger)
+    terms = inline_terms(load_terms(spark, tables_dir))
+    flat = flat_posts(parse_posts(lines, keep_value=True), read_followed_users(spark, tables_dir),
+                      terms)
+    messages = avro_messages(flat, topic).select("topic", "value")
+    writer = (messages.writeStream.format(sink_format).options(**(sink_options or {}))
+              .option("checkpointLocation", f"{checkpoint}/messages").trigger(**trigger))
+    queries = [writer.start(sink_path) if sink_path else writer.start()]
+    queries.append(flat_rejects(flat).writeStream.format("parquet")
+                   .option("checkpointLocation", f"{checkpoint}/rejects")
+                   .trigger(**trigger).start(rejects_path))
+    if echo:
+        queries.append(flat_json(flat).writeStream.format("console")
+                       .option("truncate", "false")
+                       .option("checkpointLocation", f"{checkpoint}/echo")
+                       .trigger(**trigger).start())
+    return queries
+
+
 def _drain(queries: list[StreamingQuery]) -> None:
     """Process everything available, then stop."""
     try:

@@ -152,3 +152,31 @@ def test_running_hashtag_counts_survive_restart(spark, small_dir, scratch):
     expected = {r.tag: (r.o, r.d) for r in tags.groupBy("tag").agg(
         F.count("*").alias("o"), F.countDistinct("row").alias("d")).collect()}
     assert got == expected
+
+
+def test_avro_publisher_stream_equals_batch(spark, small_dir, scratch):
+    inbox = f"{scratch}/inbox"
+    spark.read.parquet(f"{small_dir}/raw_messages.parquet").coalesce(1).write.parquet(inbox)
+    J._drain(J.start_avro_publisher(spark, inbox, small_dir, "firehose", f"{scratch}/ckpt",
+                                    f"{scratch}/rejects", sink_format="parquet",
+                                    sink_path=f"{scratch}/messages", trigger=NOW))
+    streamed = collections.Counter(bytes(r.value) for r in
+                                   spark.read.parquet(f"{scratch}/messages").collect())
+    batch = collections.Counter(bytes(r.value) for r in
+                                publishing.avro_publisher(spark, small_dir, "firehose").collect())
+    assert streamed == batch and sum(batch.values()) > 0
+    rejects = {r.seq for r in spark.read.parquet(f"{scratch}/rejects").collect()}
+    assert rejects == {r.seq for r in publishing.flat_tweet_rejects(spark, small_dir).collect()}
+
+
+def test_backfill_write_is_partitioned_and_skips_empty(spark, small_dir, scratch):
+    from sabia.sinks.files import write_time_partitioned
+
+    S.run_sentiment_backfill(spark, small_dir, f"{scratch}/words")
+    back = spark.read.parquet(f"{scratch}/words")
+    assert back.count() == S.sentiment_backfill(spark, small_dir).count()
+    assert {"dt", "hour", "batch_ms"} <= set(back.columns)
+    assert any(name.startswith("dt=") for name in os.listdir(f"{scratch}/words"))
+    write_time_partitioned(S.sentiment_backfill(spark, small_dir).limit(0), f"{scratch}/none")
+    files = [f for _, _, fs in os.walk(f"{scratch}/none") for f in fs if f.endswith(".parquet")]
+    assert files == []
