@@ -13,7 +13,8 @@ from sabia.operators.filters import tweet_lang_filter as _tweet_lang
 from sabia.operators.filters import user_lang_filter as _user_lang
 from sabia.operators.projections import split_user
 from sabia.operators.sentiment import collected_posts, sentiment_words
-from sabia.plans.sentiment import load_stopwords, load_terms, sentiment_backfill
+from sabia.plans.sentiment import (FEED_TIME_SQL, SENTIMENT_BACKFILL_SQL, load_stopwords,
+                                   load_terms, sentiment_backfill)
 from sabia.sources.tables import (read_affect_lexicon, read_followed_users,
                                   read_polarity_lexicon, read_statuses)
 
@@ -149,3 +150,100 @@ def lexicon_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                ["negativo", "positivo"]).unionByName(
         W.lexicon_key_audit(read_affect_lexicon(spark, tables_dir), "affect",
                             ["valencia_media", "alerta_media"]))
+
+
+# Reference SQL (DuckDB) for the reports above; times as UTC wall-clock values.
+
+_CREATED_SQL = FEED_TIME_SQL.format(col="created_at")
+
+LANGUAGE_MIX_DAILY_SQL = f"""
+SELECT CAST({_CREATED_SQL} AS DATE) AS day, lang, "user".lang AS user_lang,
+       count(DISTINCT id) AS posts, count(*) AS deliveries
+FROM statuses GROUP BY ALL"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH t AS (SELECT id, "user".id AS user_id, {_CREATED_SQL} AS created_ts,
+                  received_at AT TIME ZONE 'UTC' AS received_at FROM statuses)
+SELECT id, user_id, created_ts, received_at,
+       (epoch_us(received_at) - epoch_us(created_ts)) / 1000000.0 AS delay_s
+FROM t WHERE epoch_us(received_at) - epoch_us(created_ts) > 3600000000"""
+
+MENTION_GRAPH_EDGES_SQL = """
+WITH firsts AS (
+  SELECT id, arg_min(struct_pack(uid := "user".id, m := entities.user_mentions), received_at) AS r
+  FROM statuses GROUP BY id),
+edges AS (
+  SELECT DISTINCT id, r.uid AS src_id, unnest(r.m).id AS dst_id FROM firsts WHERE r.uid IS NOT NULL)
+SELECT src_id, dst_id, count(*) AS posts FROM edges WHERE dst_id IS NOT NULL GROUP BY ALL"""
+
+FOLLOWED_USER_ACTIVITY_SQL = f"""
+WITH acc AS (SELECT DISTINCT user_id FROM followed_users WHERE user_id IS NOT NULL),
+authored AS (
+  SELECT "user".id AS user_id, count(DISTINCT id) AS posts, count(*) AS deliveries,
+         min({_CREATED_SQL}) AS first_ts, max({_CREATED_SQL}) AS last_ts
+  FROM statuses GROUP BY 1),
+mentions AS (
+  SELECT user_id, count(DISTINCT id) AS mentioned_in
+  FROM (SELECT id, unnest(entities.user_mentions).id AS user_id FROM statuses) GROUP BY 1)
+SELECT acc.user_id, coalesce(a.posts, 0) AS posts, coalesce(a.deliveries, 0) AS deliveries,
+       a.first_ts, a.last_ts, coalesce(m.mentioned_in, 0) AS mentioned_in
+FROM acc LEFT JOIN authored a USING (user_id) LEFT JOIN mentions m USING (user_id)"""
+
+LATEST_USER_PROFILES_SQL = """
+SELECT "user".id AS user_id,
+       arg_max("user".screen_name, id) AS screen_name, arg_max("user".name, id) AS name,
+       arg_max("user".location, id) AS location, arg_max("user".description, id) AS description,
+       arg_max("user".lang, id) AS lang, arg_max("user".followers_count, id) AS followers_count,
+       arg_max("user".statuses_count, id) AS statuses_count,
+       max(id) AS last_post_id, min(id) AS first_post_id, count(DISTINCT id) AS posts
+FROM statuses WHERE "user".id IS NOT NULL GROUP BY 1"""
+
+_WORDS_SQL = f"WITH w AS ({SENTIMENT_BACKFILL_SQL})"
+
+TWEET_SENTIMENT_SQL = f"""{_WORDS_SQL}
+SELECT id, count(*) AS words, coalesce(sum(negativo), 0) AS negative,
+       coalesce(sum(positivo), 0) AS positive,
+       coalesce(sum(positivo), 0) - coalesce(sum(negativo), 0) AS polarity,
+       avg(valencia_media) AS valence, avg(alerta_media) AS arousal,
+       count(valencia_media) AS scored_words
+FROM w GROUP BY id"""
+
+USER_SENTIMENT_SQL = f"""{_WORDS_SQL}
+SELECT nome, count(DISTINCT id) AS posts, count(*) AS words,
+       coalesce(sum(negativo), 0) AS negative, coalesce(sum(positivo), 0) AS positive,
+       avg(valencia_media) AS valence
+FROM w GROUP BY nome"""
+
+GEO_SENTIMENT_GRID_SQL = f"""{_WORDS_SQL}
+SELECT CAST(floor(latitude) AS INTEGER) AS cell_lat, CAST(floor(longitude) AS INTEGER) AS cell_lon,
+       count(DISTINCT id) AS posts, count(*) AS words, coalesce(sum(negativo), 0) AS negative,
+       coalesce(sum(positivo), 0) AS positive, avg(valencia_media) AS valence
+FROM w WHERE NOT (latitude = 0.0 AND longitude = 0.0) GROUP BY ALL"""
+
+UNKNOWN_WORDS_SQL = f"""{_WORDS_SQL}
+SELECT palavra, count(*) AS occurrences, count(DISTINCT id) AS posts FROM w
+WHERE palavra NOT IN (SELECT palavra FROM polarity_lexicon WHERE palavra IS NOT NULL)
+  AND palavra NOT IN (SELECT palavra FROM affect_lexicon WHERE palavra IS NOT NULL)
+GROUP BY palavra"""
+
+LEXICON_COVERAGE_DAILY_SQL = f"""{_WORDS_SQL},
+f AS (SELECT dt,
+        palavra IN (SELECT palavra FROM polarity_lexicon WHERE palavra IS NOT NULL) AS pol,
+        palavra IN (SELECT palavra FROM affect_lexicon WHERE palavra IS NOT NULL) AS aff
+      FROM w)
+SELECT dt, count(*) AS words, count(*) FILTER (pol) AS polarity_hits,
+       count(*) FILTER (aff) AS affect_hits, count(*) FILTER (pol AND aff) AS both_hits,
+       count(*) FILTER (pol) / count(*) AS polarity_share,
+       count(*) FILTER (aff) / count(*) AS affect_share
+FROM f GROUP BY dt"""
+
+TOP_WORDS_DAILY_SQL = f"""{_WORDS_SQL},
+c AS (SELECT dt, palavra, count(*) AS occurrences FROM w WHERE dt IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY dt ORDER BY occurrences DESC, palavra) AS rank
+      FROM c)
+SELECT dt, CAST(rank AS INTEGER) AS rank, palavra, occurrences FROM r WHERE rank <= 20"""
+
+WORD_FREQUENCY_HOURLY_SQL = f"""{_WORDS_SQL}
+SELECT dt, hour, palavra, count(*) AS occurrences, count(DISTINCT id) AS posts,
+       avg(valencia_media) AS valence
+FROM w WHERE dt IS NOT NULL GROUP BY ALL"""

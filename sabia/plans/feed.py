@@ -102,3 +102,35 @@ def run_raw_relay(spark: SparkSession, tables_dir: str, n: int = 1000, topic: st
 def run_raw_sentiment_backfill(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Write the raw-line backfill as Parquet partitioned by dt, hour and batch_ms."""
     write_time_partitioned(raw_sentiment_backfill(spark, tables_dir), out_path)
+
+
+# Reference SQL (DuckDB) for the line-level queries; times as UTC wall-clock values.
+
+MESSAGE_KIND_SQL = """CASE
+  WHEN value IS NULL OR NOT coalesce(json_valid(value), false) THEN 'corrupt'
+  WHEN json_type(value) <> 'OBJECT' THEN 'unknown'
+  WHEN list_contains(json_keys(value), 'created_at') THEN 'status'
+  WHEN list_contains(json_keys(value), 'delete') THEN 'delete'
+  WHEN list_contains(json_keys(value), 'limit') THEN 'limit'
+  WHEN list_contains(json_keys(value), 'scrub_geo') THEN 'scrub_geo'
+  WHEN list_contains(json_keys(value), 'warning') THEN 'warning'
+  WHEN list_contains(json_keys(value), 'disconnect') THEN 'disconnect'
+  ELSE 'unknown' END"""
+
+CLASSIFY_MESSAGES_SQL = f"""
+SELECT DISTINCT seq, received_at AT TIME ZONE 'UTC' AS received_at, {MESSAGE_KIND_SQL} AS kind
+FROM raw_messages"""
+
+QUARANTINE_UNPARSED_SQL = f"""
+SELECT DISTINCT seq, received_at AT TIME ZONE 'UTC' AS received_at, value,
+       CAST(length(value) AS INTEGER) AS chars
+FROM raw_messages WHERE ({MESSAGE_KIND_SQL}) = 'corrupt'"""
+
+NOTICE_VOLUME_HOURLY_SQL = f"""
+WITH lines AS (SELECT DISTINCT seq, received_at, value FROM raw_messages),
+k AS (SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS hour_start,
+             {MESSAGE_KIND_SQL} AS kind, value FROM lines)
+SELECT hour_start, kind, count(*) AS messages,
+       max(CASE WHEN kind = 'limit'
+                THEN try_cast(json_extract(value, '$.limit.track') AS BIGINT) END) AS max_track
+FROM k GROUP BY hour_start, kind"""

@@ -85,3 +85,10 @@ def run_hashtag_publisher(spark: SparkSession, tables_dir: str, servers: str,
     """Publish the hashtag messages to Kafka, waiting for every in-sync replica."""
     publish(hashtag_publisher(spark, tables_dir, topic, lang), "kafka",
             options={"kafka.bootstrap.servers": servers, "kafka.acks": "all"})
+
+
+# Reference SQL (DuckDB): one row per hashtag element, times as UTC wall-clock values.
+HASHTAG_FANOUT_SQL = """
+SELECT id, received_at AT TIME ZONE 'UTC' AS received_at, CAST(i - 1 AS INTEGER) AS pos,
+       entities.hashtags[i].text AS hashtag, text
+FROM statuses, range(1, coalesce(len(entities.hashtags), 0) + 1) AS t(i)"""
