@@ -102,8 +102,12 @@ def strip_control_chars(c: Column) -> Column:
 
 
 def strip_markup(c: Column) -> Column:
-    """Delete simple links with their text, then every other tag (keeping content)."""
-    return F.regexp_replace(F.regexp_replace(c, LINK_PATTERN, ""), TAG_PATTERN, "")
+    """Delete simple links with their text, then every other tag (keeping content).
+
+    Text without '<' cannot hold a tag, so it skips both regex passes.
+    """
+    stripped = F.regexp_replace(F.regexp_replace(c, LINK_PATTERN, ""), TAG_PATTERN, "")
+    return F.when(F.instr(c, "<") > 0, stripped).otherwise(c)
 
 
 @lru_cache(maxsize=1)
@@ -170,4 +174,24 @@ def normalize_tag(c: Column) -> Column:
 
 def track_tokens(c: Column) -> Column:
     """Tokens used for term tracking: optional # or @ then word characters."""
-    return F.regexp_extract_all(F.lower(fold_accents(c)), F.lit(TRACK_TOKEN_PATTERN), F.lit(0))
+    return F.regexp_extract_all(track_text(c), F.lit(TRACK_TOKEN_PATTERN), F.lit(0))
+
+
+def track_text(c: Column) -> Column:
+    """Text as term tracking sees it: folded to ASCII and lower-cased."""
+    return F.lower(fold_accents(c))
+
+
+def candidate_tokens(c: Column, words: list[str]) -> Column:
+    """The tracking tokens of the text whose word part is one of ``words``.
+
+    A token is a maximal run of word characters with an optional '#' or '@'
+    in front, so a token equals ``w``, ``#w`` or ``@w`` exactly when ``w``
+    stands between word boundaries. One alternation regex finds only those
+    tokens instead of materialising every token of the text.
+    """
+    import re
+
+    alternation = "|".join(re.escape(w) for w in sorted(set(words), key=lambda w: (-len(w), w)))
+    pattern = r"[#@]?\b(?:" + alternation + r")\b"
+    return F.regexp_extract_all(track_text(c), F.lit(pattern), F.lit(0))

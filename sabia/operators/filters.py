@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sabia.functions.text import fold_accents, track_tokens
+from sabia.functions.text import candidate_tokens, fold_accents, track_tokens
 from sabia.sources.lookups import MAX_INLINE_ROWS, bounded_collect
 
 _TRACK_FLAG = "_tracked"
@@ -31,18 +33,25 @@ def track_condition(text: Column, term_list: list[str]) -> Column:
 
     The terms become one literal ``array<array<array<string>>>`` (term ->
     word -> accepted tokens), so the expression stays the same size however
-    many terms there are. Tokens are first intersected with the set of all
-    accepted tokens, which is almost always empty, and bound to a lambda
-    variable so they are computed once per row.
+    many terms there are. Only the text's tokens built on a term word are
+    extracted (usually none), and they are bound to a lambda variable so
+    the extraction runs once per row.
     """
     nested = [[word_variants(w) for w in term_words(t)] for t in term_list]
     nested = [t for t in nested if t]
     if not nested:
         return F.lit(False)
-    accepted = sorted({v for t in nested for w in t for v in w})
+    bare = sorted({w[-1].lstrip("#@") for t in nested for w in t})
+    if any(not re.fullmatch(r"\w+", b, flags=re.ASCII) for b in bare):
+        # a word with other characters can never be a whole token
+        nested = [t for t in nested
+                  if all(re.fullmatch(r"\w+", w[-1].lstrip("#@"), flags=re.ASCII) for w in t)]
+        if not nested:
+            return F.lit(False)
+        bare = sorted({w[-1].lstrip("#@") for t in nested for w in t})
     terms_lit = F.array(*[F.array(*[F.array(*[F.lit(v) for v in w]) for w in t])
                           for t in nested])
-    hits = F.array_intersect(track_tokens(text), F.array(*[F.lit(v) for v in accepted]))
+    hits = candidate_tokens(text, bare)
     return F.exists(F.array(hits), lambda m: F.exists(
         terms_lit, lambda t: F.forall(t, lambda w: F.arrays_overlap(m, w))))
 

@@ -7,6 +7,8 @@ import collections
 import brute
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sabia.operators import word_stats as W
@@ -134,3 +136,23 @@ def test_reports_agree_with_plain_aggregation(spark, small_dir):
         ranked = sorted(by_day[r.dt].items(), key=lambda kv: (-kv[1], kv[0]))
         assert ranked[r.rank - 1] == (r.palavra, r.occurrences)
     words.unpersist()
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    texts=st.lists(st.lists(st.sampled_from(
+        ["copa", "Copa", "#copa", "@copa", "##copa", "x#copa", "copa_1", "copas", "mundo",
+         "#mundo", " ", "\n", ",", "ção", "é", "brasil", "@@brasil", "2018", "_"]),
+        max_size=8).map("".join), min_size=1, max_size=6),
+    terms=st.lists(st.sampled_from(
+        ["copa", "#copa", "@copa", "copa mundo", "Copa  #mundo", "#brasil", "brasil 2018",
+         "ção", "x#copa", "@", "", " ", "copa_1"]), min_size=1, max_size=4))
+def test_track_condition_matches_plain_python(spark, texts, terms):
+    from sabia.operators.filters import normalized_terms, track_condition
+
+    term_df = spark.createDataFrame([(t,) for t in terms], "term string")
+    folded = [r.term for r in normalized_terms(term_df).collect()]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r[0] for r in df.select(F.coalesce(track_condition(F.col("text"), folded),
+                                              F.lit(False))).collect()]
+    assert got == [brute.tracked(t, terms) for t in texts]
