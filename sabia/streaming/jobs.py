@@ -127,28 +127,40 @@ def start_lexicon_refresh_collector(spark: SparkSession, source: str, tables_dir
 class KeyOffsets:
     """First message key of every micro-batch, stored next to the checkpoint.
 
-    A batch seen before gets its stored first key again (a replay keeps its
-    keys); a new batch starts right after the highest key used so far.
+    One small file per batch under ``batch_id=<n>``. A batch seen before gets
+    its stored first key again (a replay keeps its keys); a new batch starts
+    right after the previous batch's last key. Batches run one after another
+    and each records its count before the next starts, so only the previous
+    batch's entry is read (partition pruning keeps that to one file).
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def _entry(self, batch_id: int):
+        folder = f"{self.path}/batch_id={batch_id}"
+        if batch_id < 0 or not path_exists(self.spark, folder):
+            return None
+        return self.spark.read.parquet(folder).first()
+
     def first_key(self, batch_id: int) -> int:
+        mine = self._entry(batch_id)
+        if mine is not None:
+            return int(mine["first_key"])
+        previous = self._entry(batch_id - 1)
+        if previous is not None:
+            return int(previous["first_key"] + previous["messages"])
         if not path_exists(self.spark, self.path):
             return 0
-        stored = self.spark.read.parquet(self.path)
-        mine = stored.where(F.col("batch_id") == batch_id).select("first_key").collect()
-        if mine:
-            return int(mine[0]["first_key"])
-        nxt = stored.where(F.col("batch_id") < batch_id) \
-            .agg(F.max(F.col("first_key") + F.col("messages"))).collect()[0][0]
+        # an older layout or a gap: fall back to the highest key recorded so far
+        stored = self.spark.read.parquet(self.path).where(F.col("batch_id") < batch_id)
+        nxt = stored.agg(F.max(F.col("first_key") + F.col("messages"))).first()[0]
         return int(nxt or 0)
 
     def record(self, batch_id: int, first_key: int, messages: int) -> None:
         row = self.spark.createDataFrame([(first_key, messages)], "first_key long, messages long")
-        row.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
 def start_hashtag_publisher(spark: SparkSession, source: str, tables_dir: str, out_path: str,
