@@ -13,6 +13,7 @@ from sabia.functions.avro import first_missing_flat_field, flat_record_avro, fla
 from sabia.operators.filters import follow_filter, track_filter, tweet_lang_filter
 from sabia.operators.projections import created_ts, flat_columns, hashtag_fanout
 from sabia.schemas import FLAT_FIELDS
+from sabia.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -24,24 +25,27 @@ def gapless_index(df: DataFrame, order: list[Column], start: int | Column = 0,
     A global ``row_number`` would sort everything in one task. Instead the
     rows are range-partitioned on the ordering (sampled bounds, so a hot
     key cannot make one partition hold everything), sorted within each
-    partition, and numbered locally; the per-partition counts (one row per
-    partition) give each partition its offset through a broadcast join.
-    Ties on the full ordering must be identical rows for the numbering to
-    be repeatable.
+    partition and tagged with ``monotonically_increasing_id`` (partition
+    index in the high bits, position in the low bits). That result is
+    checkpointed to the session's checkpoint folder, so the per-partition
+    counts and the numbered rows come from the same materialised data even
+    if executors are lost. The counts (one row per partition) give each
+    partition its offset through a broadcast join.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order)
-    counts = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(F.count("*").alias("_n"))
+    numbered = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
+        .withColumn("_mid", F.monotonically_increasing_id()) \
+        .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS).cast("int")) \
+        .checkpoint()
+    counts = numbered.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    numbered = ranged.sortWithinPartitions(*order) \
-        .withColumn("_mid", F.monotonically_increasing_id())
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (numbered
-            .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS).cast("int"))
             .join(F.broadcast(offsets), "_part")
             .withColumn("_index", start_col.cast("long") + F.col("_offset")
                         + F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))

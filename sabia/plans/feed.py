@@ -12,7 +12,7 @@ from sabia.plans.sentiment import load_stopwords, load_terms
 from sabia.sinks.files import write_table, write_time_partitioned
 from sabia.sinks.messages import publish
 from sabia.sources.tables import (read_affect_lexicon, read_polarity_lexicon,
-                                  read_raw_messages)
+                                  read_raw_messages, read_table)
 
 
 def classify_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,9 +42,10 @@ def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     highest ``up_to_status_id`` per account before a left join, so the
     hot account's posts meet a single scrub row each.
     """
-    raw = read_raw_messages(spark, tables_dir)
-    posts = M.parse_posts(raw)
-    notices = M.control_notices(raw)
+    posts = M.parse_posts(read_raw_messages(spark, tables_dir))
+    # Copies of a notice line change neither the set of deleted ids nor the
+    # highest scrub bound, so notices are read without collapsing copies.
+    notices = M.control_notices(read_table(spark, tables_dir, "raw_messages"))
     deleted = notices.where(F.col("kind") == "delete") \
         .select(F.col("status_id").alias("_del")).where(F.col("_del").isNotNull()).distinct()
     scrubs = notices.where(F.col("kind") == "scrub_geo") \
