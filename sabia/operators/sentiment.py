@@ -96,3 +96,45 @@ def sentiment_words(posts: DataFrame, polarity: DataFrame, affect: DataFrame,
     return scored.select(*[c for c in keep if c != "_created"], *OUTPUT_WORD_COLUMNS,
                          dt.alias("dt"), hour.alias("hour"), minute_ms.alias("batch_ms"),
                          *(["_pol_hit", "_aff_hit"] if hits else []))
+
+
+def text_pipeline(text_col: str, stopwords: list[str]):
+    """The tokeniser and stop-word stages as a Spark ML pipeline.
+
+    Adds ``words`` (runs of letters and apostrophes, at least three long,
+    lower-cased) and ``filtered`` (``words`` without the stop words, compared
+    without regard to case). The tokeniser rejects null text, so callers
+    fill nulls with '' first. Equivalent to ``tokenize`` and
+    ``remove_stopwords``; kept for ML workflows that chain more stages.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
+
+    tokenizer = RegexTokenizer(inputCol=text_col, outputCol="words", pattern="[a-zA-Z']+",
+                               gaps=False, minTokenLength=3, toLowercase=True)
+    remover = StopWordsRemover(inputCol="words", outputCol="filtered", caseSensitive=False,
+                               stopWords=list(stopwords))
+    return Pipeline(stages=[tokenizer, remover])
+
+
+def register_views(words: DataFrame, polarity: DataFrame, affect: DataFrame,
+                   prefix: str = "") -> dict[str, str]:
+    """Expose token rows and both lexicons to SQL; returns the view names."""
+    names = {"words": f"{prefix}words", "polarity": f"{prefix}polarity_lexicon",
+             "affect": f"{prefix}affect_lexicon"}
+    words.createOrReplaceTempView(names["words"])
+    polarity.createOrReplaceTempView(names["polarity"])
+    affect.createOrReplaceTempView(names["affect"])
+    return names
+
+
+def score_views_sql(names: dict[str, str], input_cols: list[str]) -> str:
+    """SQL that scores the registered token rows against both lexicons.
+
+    Column names are quoted, so unusual input names survive.
+    """
+    cols = ", ".join(f"w.`{c}`" for c in input_cols)
+    return (f"SELECT {cols}, w.palavra, p.negativo, p.positivo, a.valencia_media, "
+            f"a.alerta_media FROM `{names['words']}` w "
+            f"LEFT JOIN `{names['polarity']}` p ON w.palavra = p.palavra "
+            f"LEFT JOIN `{names['affect']}` a ON w.palavra = a.palavra")

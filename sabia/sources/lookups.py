@@ -49,3 +49,19 @@ def watchlist_terms(lines: DataFrame) -> DataFrame:
 def stopword_set(lines: DataFrame) -> DataFrame:
     """The stop list: distinct lower-cased words, spaces kept (``word string``)."""
     return lines.select(F.lower("word").alias("word")).where(F.col("word").isNotNull()).distinct()
+
+
+def read_watchlist_text(spark, path: str) -> DataFrame:
+    """Tracked terms from a plain comma-separated text file (``pos, term``).
+
+    The whole file is read as one value and its line breaks are deleted, so
+    a line break is not a separator, exactly as for the table form.
+    """
+    whole = spark.read.text(path, wholetext=True) \
+        .select(F.regexp_replace("value", "\r\n|\n|\r", "").alias("line"))
+    return watchlist_terms(whole.select(F.lit(1).alias("line_no"), "line"))
+
+
+def read_stopwords_text(spark, path: str) -> DataFrame:
+    """The stop list from a text file with one word per line (``word``)."""
+    return stopword_set(spark.read.text(path).select(F.col("value").alias("word")))

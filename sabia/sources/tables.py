@@ -94,3 +94,27 @@ def read_affect_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_followed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "followed_users").select("user_id", "screen_name")
+
+
+def kafka_lines(records: DataFrame) -> DataFrame:
+    """Raw feed lines from Kafka records (batch or stream).
+
+    The record offset is the arrival order within a partition; ``seq``
+    combines partition and offset (partition in the high 20 bits) so it is
+    unique across partitions and grows with arrival inside each one.
+    """
+    return records.select(
+        (F.shiftleft(F.col("partition").cast("long"), 43) + F.col("offset")).alias("seq"),
+        F.col("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("value"))
+
+
+def read_raw_message_topic(spark: SparkSession, servers: str, topic: str,
+                           max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Raw feed lines streamed from a Kafka topic (needs the Kafka connector package)."""
+    use_utc(spark)
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return kafka_lines(reader.load())

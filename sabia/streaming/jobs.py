@@ -85,7 +85,9 @@ def start_sentiment_collector(spark: SparkSession, source: str, tables_dir: str,
                             read_affect_lexicon(spark, tables_dir),
                             load_stopwords(spark, tables_dir))
     scored = with_batch_clock(words)
-    queries = [scored.writeStream.format("parquet").outputMode("append")
+    # Rows per micro-batch, reported in each query progress event.
+    counted = scored.observe("scored_rows", F.count(F.lit(1)).alias("rows"))
+    queries = [counted.writeStream.format("parquet").outputMode("append")
                .partitionBy("dt", "hour", "batch_ms")
                .option("checkpointLocation", f"{checkpoint}/collector")
                .trigger(**trigger).start(out_path)]
