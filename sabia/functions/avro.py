@@ -51,6 +51,16 @@ def varint_hex(n: Column, max_bytes: int = _MAX_VARINT_BYTES) -> Column:
     return F.concat(*parts)
 
 
+def varint_bytes(n: Column, max_bytes: int = _MAX_VARINT_BYTES) -> Column:
+    """Zig-zag varint of a long as binary."""
+    return F.unhex(varint_hex(n, max_bytes))
+
+
+def string_bytes(s: Column) -> Column:
+    """Length-prefixed UTF-8 string as binary; the text itself is never hex-encoded."""
+    return F.concat(varint_bytes(F.octet_length(s), _INT_VARINT_BYTES), F.encode(s, "UTF-8"))
+
+
 def string_hex(s: Column) -> Column:
     """Length-prefixed UTF-8 string as hex text."""
     return F.concat(varint_hex(F.octet_length(s), _INT_VARINT_BYTES), F.hex(F.encode(s, "UTF-8")))
@@ -64,6 +74,26 @@ def double_hex(d: Column) -> Column:
     return F.concat(*[F.substring(big_endian, 15 - 2 * i, 2) for i in range(8)])
 
 
+def double_bytes(d: Column) -> Column:
+    return F.unhex(double_hex(d))
+
+
+def nullable_string_bytes(s: Column, null_first: bool) -> Column:
+    """Union of string and null as binary: branch index then the string."""
+    string_branch, null_branch = ("02", "00") if null_first else ("00", "02")
+    return F.when(s.isNull(), F.unhex(F.lit(null_branch))) \
+        .otherwise(F.concat(F.unhex(F.lit(string_branch)), string_bytes(s)))
+
+
+def array_bytes(arr: Column, item_bytes) -> Column:
+    """An array as a single block followed by the end marker, as binary."""
+    end = F.unhex(F.lit("00"))
+    items = F.aggregate(arr, F.unhex(F.lit("")), lambda acc, x: F.concat(acc, item_bytes(x)))
+    return F.when(F.size(arr) > 0,
+                  F.concat(varint_bytes(F.size(arr), _INT_VARINT_BYTES), items, end)) \
+        .otherwise(end)
+
+
 def nullable_string_hex(s: Column, null_first: bool) -> Column:
     """Union of string and null: branch index then the string, or the null branch."""
     string_branch, null_branch = ("02", "00") if null_first else ("00", "02")
@@ -122,21 +152,22 @@ def summary_record_avro() -> Column:
     u, e = F.col("user"), F.col("entities")
 
     def mention(m: Column) -> Column:
-        return F.concat(varint_hex(m["id"]), string_hex(m["id_str"]),
-                        string_hex(m["screen_name"]), string_hex(m["name"]))
-
-    return F.unhex(F.concat(
-        varint_hex(F.col("id")), string_hex(F.col("id_str")), string_hex(F.col("created_at")),
-        string_hex(F.col("timestamp_ms")), string_hex(F.col("lang")), string_hex(F.col("text")),
-        varint_hex(u["id"]), string_hex(u["id_str"]), string_hex(u["name"]),
-        string_hex(u["screen_name"]),
-        nullable_string_hex(u["location"], null_first=True),
-        nullable_string_hex(u["url"], null_first=True),
-        nullable_string_hex(u["description"], null_first=True),
-        varint_hex(u["followers_count"]), varint_hex(u["friends_count"]),
-        array_hex(e["hashtags"], lambda h: string_hex(h["text"])),
-        array_hex(e["user_mentions"], mention),
-    ))
+        return F.concat(varint_bytes(m["id"]), string_bytes(m["id_str"]),
+                        string_bytes(m["screen_name"]), string_bytes(m["name"]))
+
+    return F.concat(
+        varint_bytes(F.col("id")), string_bytes(F.col("id_str")),
+        string_bytes(F.col("created_at")), string_bytes(F.col("timestamp_ms")),
+        string_bytes(F.col("lang")), string_bytes(F.col("text")),
+        varint_bytes(u["id"]), string_bytes(u["id_str"]), string_bytes(u["name"]),
+        string_bytes(u["screen_name"]),
+        nullable_string_bytes(u["location"], null_first=True),
+        nullable_string_bytes(u["url"], null_first=True),
+        nullable_string_bytes(u["description"], null_first=True),
+        varint_bytes(u["followers_count"]), varint_bytes(u["friends_count"]),
+        array_bytes(e["hashtags"], lambda h: string_bytes(h["text"])),
+        array_bytes(e["user_mentions"], mention),
+    )
 
 
 def summary_record_complete() -> Column:

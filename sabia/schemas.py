@@ -178,3 +178,38 @@ def summary_avro_schema_json() -> str:
         {"name": "user", "type": user},
         {"name": "entities", "type": entities},
     ]})
+
+
+# Lookup tables and side inputs.
+POLARITY_LEXICON = T.StructType([
+    T.StructField("palavra", T.StringType()),
+    T.StructField("negativo", T.IntegerType()),
+    T.StructField("positivo", T.IntegerType()),
+])
+AFFECT_LEXICON = T.StructType([
+    T.StructField("palavra", T.StringType()),
+    T.StructField("valencia_media", T.DoubleType()),
+    T.StructField("alerta_media", T.DoubleType()),
+])
+STOPWORD_LINES = T.StructType([
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("word", T.StringType()),
+])
+WATCHLIST_LINES = T.StructType([
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+])
+FOLLOWED_USERS = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("screen_name", T.StringType()),
+])
+
+TABLE_SCHEMAS = {
+    "statuses": STATUS_ROW,
+    "raw_messages": RAW_MESSAGE,
+    "polarity_lexicon": POLARITY_LEXICON,
+    "affect_lexicon": AFFECT_LEXICON,
+    "stopwords": STOPWORD_LINES,
+    "watchlist": WATCHLIST_LINES,
+    "followed_users": FOLLOWED_USERS,
+}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sabia.schemas import RAW_MESSAGE, STATUS_ROW
+from sabia.schemas import RAW_MESSAGE, STATUS_ROW, TABLE_SCHEMAS
 from sabia.session import use_utc
 
 
@@ -19,8 +19,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of the folder, read with its declared schema when it has one."""
     use_utc(spark)
-    return spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
