@@ -10,7 +10,9 @@ built-in functions only, so encoding runs in the JVM next to the scan:
 * union: varint branch index, then the value;
 * array: one block (varint item count, the items) then a zero count.
 
-Each field is built as hex text and the record is ``unhex``-ed once.
+Fixed-size parts (varints, doubles, union branches) are built as short hex
+text and decoded; strings go in as their UTF-8 bytes; the record is one
+binary ``concat``.
 """
 
 from __future__ import annotations
@@ -101,30 +103,22 @@ def nullable_string_hex(s: Column, null_first: bool) -> Column:
         .otherwise(F.concat(F.lit(string_branch), string_hex(s)))
 
 
-def array_hex(arr: Column, item_hex) -> Column:
-    """An array as a single block followed by the end marker; empty is just 00."""
-    items = F.array_join(F.transform(arr, item_hex), "")
-    return F.when(F.size(arr) > 0,
-                  F.concat(varint_hex(F.size(arr), _INT_VARINT_BYTES), items, F.lit("00"))) \
-        .otherwise(F.lit("00"))
-
-
-def _field_hex(c: Column, kind: str, nullable: bool) -> Column:
+def _field_bytes(c: Column, kind: str, nullable: bool) -> Column:
     if nullable:
-        return nullable_string_hex(c, null_first=False)
+        return nullable_string_bytes(c, null_first=False)
     if kind == "long":
-        return varint_hex(c)
+        return varint_bytes(c)
     if kind == "int":
-        return varint_hex(c, _INT_VARINT_BYTES)
+        return varint_bytes(c, _INT_VARINT_BYTES)
     if kind == "double":
-        return double_hex(c)
-    return string_hex(c)
+        return double_bytes(c)
+    return string_bytes(c)
 
 
 def flat_record_avro(prefix: str = "") -> Column:
     """Bare Avro bytes of a flat record held in the 22 flat columns."""
-    return F.unhex(F.concat(*[_field_hex(F.col(prefix + name), kind, nullable)
-                              for name, kind, nullable in FLAT_FIELDS]))
+    return F.concat(*[_field_bytes(F.col(prefix + name), kind, nullable)
+                      for name, kind, nullable in FLAT_FIELDS])
 
 
 def flat_record_complete() -> Column:
