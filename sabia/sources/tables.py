@@ -27,9 +27,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it yields fewer partitions than cores.
+
+    Cleaning, folding and encoding are CPU-bound, and a file with a single
+    row group scans as a single task. Inputs with at least as many splits as
+    cores (any large table) are returned unchanged, so no shuffle is added at
+    scale. Filters and column pruning still reach the scan below the shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed posts as landed, one row per delivery (redeliveries included)."""
-    return read_table(spark, tables_dir, "statuses")
+    return spread(read_table(spark, tables_dir, "statuses"))
 
 
 def _stream_reader(spark: SparkSession, schema, path: str,
