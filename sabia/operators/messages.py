@@ -38,9 +38,73 @@ def classify_messages(raw: DataFrame) -> DataFrame:
     return raw.select("seq", "received_at", message_kind(F.col("value")).alias("kind"))
 
 
+# Keys of string-typed post fields, at any nesting level.
+_STRING_KEYS = ("id_str", "created_at", "timestamp_ms", "lang", "text", "source", "name",
+                "screen_name", "location", "url", "description", "time_zone",
+                "profile_image_url")
+# A string-typed key followed by a value that is neither a string nor null.
+_NON_STRING_VALUE = r'"(?:' + "|".join(_STRING_KEYS) + r')"\s*:\s*(?!null\b)[^"\s]'
+
+
+def _is_json_string(v: Column, path: str) -> Column:
+    return F.schema_of_variant(F.variant_get(v, path, "variant")) == F.lit("STRING")
+
+
+def _strict_strings(post: Column, value: Column) -> Column:
+    """The parsed post with string fields nulled where the JSON value is not a string.
+
+    Spark's JSON reader turns any value into text for a string field. Lines
+    are first screened with one regex; only lines where a string-typed key
+    holds another kind of value have their fields' JSON types checked.
+    """
+    from sabia.schemas import ENTITIES, USER
+
+    v = F.try_parse_json(value)
+
+    def checked(col: Column, path: str, data_type) -> Column:
+        if data_type.simpleString() == "string":
+            return F.when(_is_json_string(v, path), col)
+        return col
+
+    user = post["user"]
+    user_fixed = F.when(user.isNull(), F.lit(None)).otherwise(F.struct(*[
+        checked(user[f.name], f"$.user.{f.name}", f.dataType).alias(f.name)
+        for f in USER.fields]))
+    tags_v = F.variant_get(v, "$.entities.hashtags", "array<variant>")
+    mentions_v = F.variant_get(v, "$.entities.user_mentions", "array<variant>")
+    mention_fields = ENTITIES["user_mentions"].dataType.elementType.fields
+
+    def tag(h: Column, i: Column) -> Column:
+        item = F.get(tags_v, i)
+        return F.when(h.isNull(), F.lit(None)).otherwise(F.struct(
+            F.when(_is_json_string(item, "$.text"), h["text"]).alias("text")))
+
+    def mention(m: Column, i: Column) -> Column:
+        item = F.get(mentions_v, i)
+        return F.when(m.isNull(), F.lit(None)).otherwise(F.struct(*[
+            (F.when(_is_json_string(item, f"$.{f.name}"), m[f.name])
+             if f.dataType.simpleString() == "string" else m[f.name]).alias(f.name)
+            for f in mention_fields]))
+
+    entities = post["entities"]
+    entities_fixed = F.when(entities.isNull(), F.lit(None)).otherwise(F.struct(
+        F.transform(entities["hashtags"], tag).alias("hashtags"),
+        F.transform(entities["user_mentions"], mention).alias("user_mentions")))
+    fixed = F.struct(*[
+        (user_fixed if f.name == "user" else entities_fixed if f.name == "entities"
+         else checked(post[f.name], f"$.{f.name}", f.dataType)).alias(f.name)
+        for f in STATUS.fields])
+    return F.when(F.coalesce(value.rlike(_NON_STRING_VALUE), F.lit(False)), fixed).otherwise(post)
+
+
 def parsed_status(value: Column) -> Column:
-    """The post object of a line, parsed with the declared post schema."""
-    return F.from_json(value, STATUS)
+    """The post object of a line, parsed with the declared post schema.
+
+    Absent and JSON-null fields are null, and so is a field whose JSON value
+    has another type than the schema's (a number for an id given as text, a
+    number or object where text is expected).
+    """
+    return _strict_strings(F.from_json(value, STATUS), value)
 
 
 def status_columns(post: Column) -> list[Column]:

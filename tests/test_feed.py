@@ -123,3 +123,28 @@ def test_raw_relay_first_passing_lines(spark, small_dir):
     for n in (5, 1000):
         got = [(r.seq, r.value) for r in feed.raw_relay(spark, small_dir, n=n).orderBy("seq").collect()]
         assert got == passing[:n]
+
+
+def test_mistyped_fields_parse_as_null(spark):
+    from sabia.operators.messages import parse_posts
+
+    # made-up feed lines with values of the wrong JSON type
+    lines = [
+        '{"created_at":"Mon Mar 02 00:00:01 +0000 2026","id":"12","text":5,"lang":"pt",'
+        '"user":{"id":7,"name":3,"screen_name":"ok","lang":"pt"},'
+        '"entities":{"hashtags":[{"text":1},{"text":"tag"}],'
+        '"user_mentions":[{"id":1,"id_str":2,"screen_name":"s","name":"n"}]}}',
+        '{"created_at":"Mon Mar 02 00:00:01 +0000 2026","id":1.5,"text":{"a":1},"source":true}',
+        '{"created_at":"Mon Mar 02 00:00:01 +0000 2026","id":3,"text":"fine","lang":null}',
+    ]
+    raw = spark.createDataFrame([(i, None, v) for i, v in enumerate(lines)],
+                                "seq long, received_at timestamp, value string")
+    rows = {r.seq: r for r in parse_posts(raw).collect()}
+    first = rows[0]
+    assert first.id is None and first.text is None and first.lang == "pt"
+    assert first.user.name is None and first.user.screen_name == "ok" and first.user.id == 7
+    assert [h.text for h in first.entities.hashtags] == [None, "tag"]
+    assert first.entities.user_mentions[0].id_str is None
+    assert first.entities.user_mentions[0].screen_name == "s"
+    assert rows[1].id is None and rows[1].text is None and rows[1].source is None
+    assert rows[2].text == "fine" and rows[2].id == 3 and rows[2].lang is None
