@@ -19,7 +19,7 @@ from sabia.plans.sentiment import load_terms
 from sabia.sinks.messages import publish
 from sabia.sources.tables import read_followed_users, read_raw_messages, read_statuses
 
-FIREHOSE_TOPIC = "twitter-firehose"
+FIREHOSE_TOPIC = "firehose"
 
 
 def _flat_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
