@@ -81,28 +81,46 @@ def tokenize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _text_query(spark, tables_dir, "tokens", lambda c: T.tokenize(T.clean_text(c)))
 
 
-def stopword_list(stopwords: DataFrame) -> list[str]:
-    """The stop list as a bounded Python list, for inlining into array filters."""
+def stopword_list(stopwords: DataFrame) -> list[str] | None:
+    """The stop list as a Python list when it is short enough to inline, else None."""
     rows = bounded_collect(stopwords, MAX_INLINE_ROWS)
-    if rows is None:
-        raise ValueError(f"stop list longer than {MAX_INLINE_ROWS} words")
-    return [r["word"] for r in rows]
+    return None if rows is None else [r["word"] for r in rows]
+
+
+def with_filtered_tokens(df: DataFrame, tokens_col: str, stopwords: DataFrame,
+                         out_col: str = "filtered") -> DataFrame:
+    """Add ``out_col``: the token array without stop words, order and repeats kept.
+
+    A bounded stop list is inlined into one array filter. A longer one is
+    applied with joins instead: tokens are exploded with their positions,
+    stop words removed by a broadcast-or-shuffle anti-join, and the rest
+    gathered back per row in position order (rows are checkpointed first so
+    both sides see the same row ids).
+    """
+    stops = stopword_list(stopwords)
+    if stops is not None:
+        return df.withColumn(out_col, T.remove_stopwords(F.col(tokens_col), stops))
+    rows = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+    kept = rows.select("_rid", F.posexplode(tokens_col).alias("_pos", "_tok")) \
+        .join(stopwords.select(F.col("word").alias("_tok")).distinct(), "_tok", "left_anti") \
+        .groupBy("_rid").agg(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))).alias("_k"))
+    return rows.join(kept, "_rid", "left").withColumn(
+        out_col, F.coalesce(F.transform("_k", lambda x: x["_tok"]),
+                            F.array().cast("array<string>"))).drop("_rid", "_k")
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's tokens without stop words, order and repeats kept."""
-    stops = stopword_list(load_stopwords(spark, tables_dir))
-    return _text_query(spark, tables_dir, "filtered",
-                       lambda c: T.remove_stopwords(T.tokenize(T.clean_text(c)), stops))
+    tokens = _text_query(spark, tables_dir, "_tokens", lambda c: T.tokenize(T.clean_text(c)))
+    return with_filtered_tokens(tokens, "_tokens", load_stopwords(spark, tables_dir)) \
+        .select("id", "received_at", "filtered")
 
 
 def token_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact posts plus their ``words`` and stop-word-free ``filtered`` arrays."""
-    stops = stopword_list(load_stopwords(spark, tables_dir))
     compact = _compact(read_statuses(spark, tables_dir))
-    words = T.tokenize(F.col("descricao"))
-    return compact.select("*", words.alias("words")) \
-        .withColumn("filtered", T.remove_stopwords(F.col("words"), stops))
+    words = compact.select("*", T.tokenize(F.col("descricao")).alias("words"))
+    return with_filtered_tokens(words, "words", load_stopwords(spark, tables_dir))
 
 
 def compact_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
