@@ -138,3 +138,10 @@ def lexicon_key_audit(lexicon: DataFrame, name: str, score_cols: list[str]) -> D
                           "rows", (F.col("_tuples") > 1).alias("conflicting")) \
         .where(F.col("issue").isNotNull())
 
+
+
+def sentiment_hourly(words: DataFrame) -> DataFrame:
+    """Per creation hour: posts, scored words, polarity sums and mean valence and arousal."""
+    return words.where(F.col("dt").isNotNull()).groupBy("dt", "hour").agg(
+        F.countDistinct("id").alias("posts"), *_score_aggs(),
+        F.avg("alerta_media").alias("arousal"))

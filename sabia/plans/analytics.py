@@ -134,6 +134,11 @@ def approx_valence_quantiles_daily(spark: SparkSession, tables_dir: str) -> Data
     return W.approx_valence_quantiles_daily(sentiment_backfill(spark, tables_dir))
 
 
+def sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly sentiment trend of the collected words (by post creation hour)."""
+    return W.sentiment_hourly(sentiment_backfill(spark, tables_dir))
+
+
 def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised tag of collected posts (earliest delivery each): posts and word scores."""
     kept = collected_posts(read_statuses(spark, tables_dir), load_terms(spark, tables_dir))
@@ -247,3 +252,9 @@ WORD_FREQUENCY_HOURLY_SQL = f"""{_WORDS_SQL}
 SELECT dt, hour, palavra, count(*) AS occurrences, count(DISTINCT id) AS posts,
        avg(valencia_media) AS valence
 FROM w WHERE dt IS NOT NULL GROUP BY ALL"""
+
+SENTIMENT_HOURLY_SQL = f"""{_WORDS_SQL}
+SELECT dt, hour, count(DISTINCT id) AS posts, count(*) AS words,
+       coalesce(sum(negativo), 0) AS negative, coalesce(sum(positivo), 0) AS positive,
+       avg(valencia_media) AS valence, avg(alerta_media) AS arousal
+FROM w WHERE dt IS NOT NULL GROUP BY ALL"""

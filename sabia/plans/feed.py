@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sabia.functions.dates import parse_feed_time
 from sabia.operators import messages as M
 from sabia.operators.filters import with_track_flag
 from sabia.operators.sentiment import collected_posts, sentiment_words
@@ -59,6 +60,30 @@ def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(scrubbed, F.lit(None)).otherwise(F.col("geo")).alias("geo"))
 
 
+def deleted_post_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every post id named by a delete notice: how often, and whether the feed carried it.
+
+    One row per deleted id: ``notices`` (delete lines naming it), the first
+    notice's arrival, ``posts_seen`` (post lines with that id) and the
+    earliest creation time among them, null when the post never came through.
+    Both sides are reduced per id before the join, so a post delivered many
+    times meets its notices once.
+    """
+    raw = read_raw_messages(spark, tables_dir)
+    notices = M.control_notices(raw).where((F.col("kind") == "delete")
+                                           & F.col("status_id").isNotNull()) \
+        .groupBy(F.col("status_id")).agg(F.count("*").alias("notices"),
+                                         F.min("received_at").alias("first_notice_at"))
+    seen = M.parse_posts(raw).where(F.col("id").isNotNull()) \
+        .join(notices.select(F.col("status_id").alias("id")), "id", "left_semi") \
+        .groupBy(F.col("id").alias("status_id")).agg(
+            F.count("*").alias("posts_seen"),
+            F.min(parse_feed_time(F.col("created_at"))).alias("first_created_ts"))
+    return notices.join(seen, "status_id", "left").select(
+        "status_id", "notices", "first_notice_at",
+        F.coalesce("posts_seen", F.lit(0)).alias("posts_seen"), "first_created_ts")
+
+
 def relay_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines the tracked feed would deliver: tracked posts and every non-post line."""
     raw = read_raw_messages(spark, tables_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import json
 
 import brute
@@ -148,3 +149,29 @@ def test_mistyped_fields_parse_as_null(spark):
     assert first.entities.user_mentions[0].screen_name == "s"
     assert rows[1].id is None and rows[1].text is None and rows[1].source is None
     assert rows[2].text == "fine" and rows[2].id == 3 and rows[2].lang is None
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_deleted_post_audit(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    lines = _raw(path)
+    notices, first_notice, posts = collections.Counter(), {}, collections.defaultdict(list)
+    for seq, r in lines.items():
+        kind = brute.message_kind(r["value"])
+        obj = json.loads(r["value"]) if kind != "corrupt" else None
+        if kind == "delete":
+            sid = ((obj["delete"] or {}).get("status") or {}).get("id")
+            if isinstance(sid, int):
+                notices[sid] += 1
+                first_notice[sid] = min(first_notice.get(sid, r["received_at"]), r["received_at"])
+        elif kind == "status" and isinstance(obj.get("id"), int):
+            posts[obj["id"]].append(brute.parse_feed_time(obj.get("created_at")))
+    got = {r.status_id: r for r in feed.deleted_post_audit(spark, path).collect()}
+    assert set(got) == set(notices)
+    for sid, n in notices.items():
+        row = got[sid]
+        assert row.notices == n and row.posts_seen == len(posts.get(sid, []))
+        created = [t for t in posts.get(sid, []) if t is not None]
+        expected = min(created) if created else None
+        assert (row.first_created_ts.replace(tzinfo=None) if row.first_created_ts else None) == \
+            (expected.replace(tzinfo=None) if expected else None)

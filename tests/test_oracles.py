@@ -35,6 +35,7 @@ CASES = [
     (analytics.lexicon_coverage_daily, analytics.LEXICON_COVERAGE_DAILY_SQL),
     (analytics.top_words_daily, analytics.TOP_WORDS_DAILY_SQL),
     (analytics.word_frequency_hourly, analytics.WORD_FREQUENCY_HOURLY_SQL),
+    (analytics.sentiment_hourly, analytics.SENTIMENT_HOURLY_SQL),
 ]
 
 
