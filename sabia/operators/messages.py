@@ -107,6 +107,13 @@ def parsed_status(value: Column) -> Column:
     return _strict_strings(F.from_json(value, STATUS), value)
 
 
+def with_parsed_status(df: DataFrame, keep: list[str], name: str = "_p") -> DataFrame:
+    """``keep`` columns plus the parsed post of ``value`` as ``name``, each step run once."""
+    first = keep if "value" in keep else [*keep, "value"]
+    raw = evaluate_once(df, first, _json=F.from_json(F.col("value"), STATUS))
+    return evaluate_once(raw, keep, **{name: _strict_strings(F.col("_json"), F.col("value"))})
+
+
 def status_columns(post: Column) -> list[Column]:
     """Post fields in the statuses layout (full author object)."""
     return [
@@ -119,15 +126,28 @@ def status_columns(post: Column) -> list[Column]:
     ]
 
 
+def evaluate_once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
+    """Add columns computed exactly once per row, however often they are read later.
+
+    Catalyst merges adjacent projections, which would copy an expression
+    such as a JSON parse into every field read from its result. Passing the
+    values through a generator (``inline`` of a one-element array) keeps
+    them as computed columns.
+    """
+    packed = F.array(F.struct(*[e.alias(name) for name, e in exprs.items()]))
+    return df.select(*keep, F.inline(packed))
+
+
 def parse_posts(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     """Typed posts from the lines that are posts: ``seq, received_at``, the post
     fields with the full author object, and the raw line when asked."""
     extra = ["value"] if keep_value else []
-    posts = raw.select("seq", "received_at", *extra,
-                       message_kind(F.col("value")).alias("_kind"),
-                       parsed_status(F.col("value")).alias("_p"))
-    return posts.where(F.col("_kind") == "status") \
-        .select("seq", "received_at", *status_columns(F.col("_p")), *extra)
+    posts = raw.where(message_kind(F.col("value")) == "status")
+    if keep_value:
+        posts = posts.withColumn("_line", F.col("value"))
+    parsed = with_parsed_status(posts, ["seq", "received_at", *(["_line"] if keep_value else [])])
+    lines = [F.col("_line").alias("value")] if keep_value else []
+    return parsed.select("seq", "received_at", *status_columns(F.col("_p")), *lines)
 
 
 def parse_statuses(raw: DataFrame) -> DataFrame:
@@ -141,9 +161,11 @@ def _integer_text(c: Column) -> Column:
 
 def control_notices(raw: DataFrame) -> DataFrame:
     """The fields of every control notice; columns that do not apply are null."""
-    n = F.from_json(F.col("value"), NOTICE)
-    rows = raw.select("seq", "received_at", message_kind(F.col("value")).alias("kind"),
-                      n.alias("n")).where(F.col("kind").isin(NOTICE_KINDS))
+    kinds = raw.select("seq", "received_at", "value",
+                       message_kind(F.col("value")).alias("kind")) \
+        .where(F.col("kind").isin(NOTICE_KINDS))
+    rows = evaluate_once(kinds, ["seq", "received_at", "kind"],
+                         n=F.from_json(F.col("value"), NOTICE))
     k = F.col("kind")
     d, lim, sg = F.col("n.delete"), F.col("n.limit"), F.col("n.scrub_geo")
     w, dc = F.col("n.warning"), F.col("n.disconnect")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sabia.functions.avro import first_missing_flat_field, flat_record_avro, flat_record_complete
+from sabia.functions.avro import first_missing_flat_field, flat_record_avro
 from sabia.operators.filters import follow_filter, track_filter, tweet_lang_filter
 from sabia.operators.projections import created_ts, flat_columns, hashtag_fanout
 from sabia.schemas import FLAT_FIELDS
@@ -78,26 +78,37 @@ def keyed_hashtag_messages(messages: DataFrame, topic: str, start: int | Column
                            F.col("_index").cast("string").alias("key"), "value")
 
 
+def with_missing_field(flat: DataFrame) -> DataFrame:
+    """Add ``_missing``: the first required flat field that is null, or null when complete.
+
+    Computed once per record and read by both the publishing and the rejects
+    side, so the check is not rewritten into one large filter per side.
+    """
+    from sabia.operators.messages import evaluate_once
+
+    return evaluate_once(flat, flat.columns, _missing=first_missing_flat_field())
+
+
 def flat_posts(posts: DataFrame, followed: DataFrame, terms: DataFrame) -> DataFrame:
     """Kept posts (followed author or tracked text) as flat records with their line."""
     kept = follow_filter(posts, followed, terms)
-    return kept.select("seq", F.col("value").alias("_line"), *flat_columns())
+    return with_missing_field(kept.select("seq", F.col("value").alias("_line"), *flat_columns()))
 
 
 def avro_messages(flat: DataFrame, topic: str) -> DataFrame:
     """Complete flat records as keyless binary Avro messages."""
-    return flat.where(flat_record_complete()).select(
+    return flat.where(F.col("_missing").isNull()).select(
         "seq", F.lit(topic).alias("topic"), flat_record_avro().alias("value"))
 
 
 def flat_rejects(flat: DataFrame) -> DataFrame:
     """Kept posts missing a required flat field: the first such field and the raw line."""
-    return flat.where(~flat_record_complete()).select(
-        "seq", first_missing_flat_field().alias("reason"), F.col("_line").alias("value"))
+    return flat.where(F.col("_missing").isNotNull()).select(
+        "seq", F.col("_missing").alias("reason"), F.col("_line").alias("value"))
 
 
 def flat_json(flat: DataFrame) -> DataFrame:
     """Each complete flat record as one JSON line (null union fields written as null)."""
     record = F.struct(*[F.col(name) for name, _, _ in FLAT_FIELDS])
-    return flat.where(flat_record_complete()).select(
+    return flat.where(F.col("_missing").isNull()).select(
         "seq", F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))

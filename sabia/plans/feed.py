@@ -87,8 +87,9 @@ def deleted_post_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def relay_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines the tracked feed would deliver: tracked posts and every non-post line."""
     raw = read_raw_messages(spark, tables_dir)
-    lines = raw.select("seq", "value", M.message_kind(F.col("value")).alias("_kind"),
-                       M.parsed_status(F.col("value"))["text"].alias("_text"))
+    kinds = raw.select("seq", "value", M.message_kind(F.col("value")).alias("_kind"))
+    lines = M.with_parsed_status(kinds, ["seq", "value", "_kind"]) \
+        .select("seq", "value", "_kind", F.col("_p.text").alias("_text"))
     flagged = with_track_flag(lines, load_terms(spark, tables_dir), "_text")
     return flagged.where((F.col("_kind") != "status") | F.col("_tracked")).select("seq", "value")
 

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sabia.functions.avro import (flat_record_avro, flat_record_complete, summary_record_avro,
-                                  summary_record_complete)
+from sabia.functions.avro import flat_record_avro, summary_record_avro, summary_record_complete
 from sabia.operators import publish as P
 from sabia.operators.messages import parse_posts
 from sabia.operators.projections import flat_columns, hashtag_fanout as _fanout
@@ -66,9 +65,9 @@ def hashtag_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_flat_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Avro bytes of each complete flat record of the statuses table."""
-    flat = read_statuses(spark, tables_dir).select(
-        F.col("received_at").alias("_received"), *flat_columns())
-    return flat.where(flat_record_complete()).select(
+    flat = P.with_missing_field(read_statuses(spark, tables_dir).select(
+        F.col("received_at").alias("_received"), *flat_columns()))
+    return flat.where(F.col("_missing").isNull()).select(
         "id", F.col("_received").alias("received_at"), flat_record_avro().alias("value"))
 
 
