@@ -75,7 +75,8 @@ def start_sentiment_collector(spark: SparkSession, source: str, tables_dir: str,
     static DataFrames joined to every micro-batch. Output folders are
     ``dt=/hour=/batch_ms=`` of the batch clock; a batch without rows writes
     no data files. A second query prints up to ``preview_rows`` rows of each
-    batch (0 turns it off). Returns the started queries.
+    batch, computing only what those rows need (0 turns it off). Returns the
+    started queries.
     """
     trigger = trigger or ONE_MINUTE
     stream = read_status_stream(spark, source, max_files_per_trigger)
@@ -92,7 +93,13 @@ def start_sentiment_collector(spark: SparkSession, source: str, tables_dir: str,
                .option("checkpointLocation", f"{checkpoint}/collector")
                .trigger(**trigger).start(out_path)]
     if preview_rows:
-        queries.append(scored.writeStream.format("console").option("numRows", preview_rows)
+        def preview(batch: DataFrame, batch_id: int) -> None:
+            # show() takes only the partitions it needs for the first rows,
+            # so the preview does not score the whole batch a second time
+            print(f"batch {batch_id}")
+            batch.show(preview_rows)
+
+        queries.append(scored.writeStream.foreachBatch(preview)
                        .option("checkpointLocation", f"{checkpoint}/preview")
                        .trigger(**trigger).start())
     return queries
