@@ -12,7 +12,8 @@ built-in functions only, so encoding runs in the JVM next to the scan:
 
 Fixed-size parts (varints, doubles, union branches) are built as short hex
 text and decoded; strings go in as their UTF-8 bytes; the record is one
-binary ``concat``.
+binary ``concat``. The expressions are written as SQL text and handed to
+Spark in one ``expr`` call per record, which keeps building them cheap.
 """
 
 from __future__ import annotations
@@ -26,108 +27,92 @@ _MAX_VARINT_BYTES = 10
 _INT_VARINT_BYTES = 5
 
 
-def _byte_hex(b: Column) -> Column:
-    return F.lpad(F.hex(b), 2, "0")
+def _quote(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def varint_hex(n: Column, max_bytes: int = _MAX_VARINT_BYTES) -> Column:
-    """Zig-zag varint of a long as hex text.
+def varint_hex_sql(e: str, max_bytes: int = _MAX_VARINT_BYTES) -> str:
+    """SQL for the zig-zag varint of a long as hex text.
 
     ``max_bytes`` bounds the groups generated: 10 covers any long, 5 any int
     (string lengths, counts, array sizes), which keeps the generated code small.
     """
-    v = n.cast("long")
-    zz = F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
+    v = f"CAST({e} AS BIGINT)"
+    zz = f"(shiftleft({v}, 1) ^ shiftright({v}, 63))"
     parts = []
     for i in range(max_bytes):
-        group = F.shiftrightunsigned(zz, 7 * i)
+        group = f"shiftrightunsigned({zz}, {7 * i})"
         if 7 * (i + 1) < 64:  # shift counts wrap at 64, so the last group has no successor
-            flag = F.when(F.shiftrightunsigned(zz, 7 * (i + 1)) != 0, F.lit(0x80)).otherwise(F.lit(0))
+            flag = f"CASE WHEN shiftrightunsigned({zz}, {7 * (i + 1)}) != 0 THEN 128 ELSE 0 END"
         else:
-            flag = F.lit(0)
-        byte = group.bitwiseAND(0x7F).bitwiseOR(flag)
-        if i == 0:
-            parts.append(_byte_hex(byte))
-        else:
-            parts.append(F.when(group != 0, _byte_hex(byte)).otherwise(F.lit("")))
-    return F.concat(*parts)
+            flag = "0"
+        byte_hex = f"lpad(hex(({group} & 127) | {flag}), 2, '0')"
+        parts.append(byte_hex if i == 0 else f"CASE WHEN {group} != 0 THEN {byte_hex} ELSE '' END")
+    return f"concat({', '.join(parts)})"
 
 
-def varint_bytes(n: Column, max_bytes: int = _MAX_VARINT_BYTES) -> Column:
-    """Zig-zag varint of a long as binary."""
-    return F.unhex(varint_hex(n, max_bytes))
+def _varint_bytes_sql(e: str, max_bytes: int = _MAX_VARINT_BYTES) -> str:
+    return f"unhex({varint_hex_sql(e, max_bytes)})"
 
 
-def string_bytes(s: Column) -> Column:
-    """Length-prefixed UTF-8 string as binary; the text itself is never hex-encoded."""
-    return F.concat(varint_bytes(F.octet_length(s), _INT_VARINT_BYTES), F.encode(s, "UTF-8"))
+def _string_bytes_sql(e: str) -> str:
+    return (f"concat({_varint_bytes_sql(f'octet_length({e})', _INT_VARINT_BYTES)}, "
+            f"encode({e}, 'UTF-8'))")
 
 
-def string_hex(s: Column) -> Column:
-    """Length-prefixed UTF-8 string as hex text."""
-    return F.concat(varint_hex(F.octet_length(s), _INT_VARINT_BYTES), F.hex(F.encode(s, "UTF-8")))
+def double_hex_sql(e: str) -> str:
+    """SQL for an eight-byte little-endian IEEE-754 double as hex text."""
+    bits = f"CAST(reflect('java.lang.Double', 'doubleToLongBits', CAST({e} AS DOUBLE)) AS BIGINT)"
+    big_endian = f"lpad(hex({bits}), 16, '0')"
+    return f"concat({', '.join(f'substring({big_endian}, {15 - 2 * i}, 2)' for i in range(8))})"
 
 
-def double_hex(d: Column) -> Column:
-    """Eight-byte little-endian IEEE-754 double as hex text."""
-    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"),
-                     d.cast("double")).cast("long")
-    big_endian = F.lpad(F.hex(bits), 16, "0")
-    return F.concat(*[F.substring(big_endian, 15 - 2 * i, 2) for i in range(8)])
+def nullable_string_bytes_sql(e: str, null_first: bool) -> str:
+    """SQL for a union of string and null: branch index then the string."""
+    string_branch, null_branch = ("02", "00") if null_first else ("00", "02")
+    return (f"CASE WHEN {e} IS NULL THEN unhex('{null_branch}') "
+            f"ELSE concat(unhex('{string_branch}'), {_string_bytes_sql(e)}) END")
 
 
-def double_bytes(d: Column) -> Column:
-    return F.unhex(double_hex(d))
+def _array_bytes_sql(e: str, item_sql) -> str:
+    items = f"aggregate({e}, unhex(''), (acc, x) -> concat(acc, {item_sql('x')}))"
+    return (f"CASE WHEN size({e}) > 0 THEN concat("
+            f"{_varint_bytes_sql(f'size({e})', _INT_VARINT_BYTES)}, {items}, unhex('00')) "
+            f"ELSE unhex('00') END")
 
 
-def nullable_string_bytes(s: Column, null_first: bool) -> Column:
-    """Union of string and null as binary: branch index then the string."""
-    string_branch, null_branch = ("02", "00") if null_first else ("00", "02")
-    return F.when(s.isNull(), F.unhex(F.lit(null_branch))) \
-        .otherwise(F.concat(F.unhex(F.lit(string_branch)), string_bytes(s)))
+def varint_hex(name: str, max_bytes: int = _MAX_VARINT_BYTES) -> Column:
+    """Zig-zag varint of a long column (by name) as hex text."""
+    return F.expr(varint_hex_sql(_quote(name), max_bytes))
 
 
-def array_bytes(arr: Column, item_bytes) -> Column:
-    """An array as a single block followed by the end marker, as binary."""
-    end = F.unhex(F.lit("00"))
-    items = F.aggregate(arr, F.unhex(F.lit("")), lambda acc, x: F.concat(acc, item_bytes(x)))
-    return F.when(F.size(arr) > 0,
-                  F.concat(varint_bytes(F.size(arr), _INT_VARINT_BYTES), items, end)) \
-        .otherwise(end)
+def double_hex(name: str) -> Column:
+    """A double column (by name) as eight little-endian IEEE-754 bytes, in hex."""
+    return F.expr(double_hex_sql(_quote(name)))
 
 
-def nullable_string_hex(s: Column, null_first: bool) -> Column:
-    """Union of string and null: branch index then the string, or the null branch."""
-    string_branch, null_branch = ("02", "00") if null_first else ("00", "02")
-    return F.when(s.isNull(), F.lit(null_branch)) \
-        .otherwise(F.concat(F.lit(string_branch), string_hex(s)))
+def nullable_string_hex(name: str, null_first: bool) -> Column:
+    """A nullable string column (by name) as an Avro union, in hex."""
+    return F.hex(F.expr(nullable_string_bytes_sql(_quote(name), null_first)))
 
 
-def _field_bytes(c: Column, kind: str, nullable: bool) -> Column:
+def _field_bytes_sql(name: str, kind: str, nullable: bool) -> str:
+    e = _quote(name)
     if nullable:
-        return nullable_string_bytes(c, null_first=False)
+        return nullable_string_bytes_sql(e, null_first=False)
     if kind == "long":
-        return varint_bytes(c)
+        return _varint_bytes_sql(e)
     if kind == "int":
-        return varint_bytes(c, _INT_VARINT_BYTES)
+        return _varint_bytes_sql(e, _INT_VARINT_BYTES)
     if kind == "double":
-        return double_bytes(c)
-    return string_bytes(c)
+        return f"unhex({double_hex_sql(e)})"
+    return _string_bytes_sql(e)
 
 
 def flat_record_avro(prefix: str = "") -> Column:
     """Bare Avro bytes of a flat record held in the 22 flat columns."""
-    return F.concat(*[_field_bytes(F.col(prefix + name), kind, nullable)
-                      for name, kind, nullable in FLAT_FIELDS])
-
-
-def flat_record_complete() -> Column:
-    """True when every required (non-union) flat field is present."""
-    cond = F.lit(True)
-    for name, _, nullable in FLAT_FIELDS:
-        if not nullable:
-            cond = cond & F.col(name).isNotNull()
-    return cond
+    return F.expr("concat(" + ", ".join(_field_bytes_sql(prefix + name, kind, nullable)
+                                        for name, kind, nullable in FLAT_FIELDS) + ")")
 
 
 def first_missing_flat_field() -> Column:
@@ -143,25 +128,24 @@ def first_missing_flat_field() -> Column:
 
 def summary_record_avro() -> Column:
     """Bare Avro bytes of the nested summary record (``user`` and ``entities`` structs)."""
-    u, e = F.col("user"), F.col("entities")
-
-    def mention(m: Column) -> Column:
-        return F.concat(varint_bytes(m["id"]), string_bytes(m["id_str"]),
-                        string_bytes(m["screen_name"]), string_bytes(m["name"]))
-
-    return F.concat(
-        varint_bytes(F.col("id")), string_bytes(F.col("id_str")),
-        string_bytes(F.col("created_at")), string_bytes(F.col("timestamp_ms")),
-        string_bytes(F.col("lang")), string_bytes(F.col("text")),
-        varint_bytes(u["id"]), string_bytes(u["id_str"]), string_bytes(u["name"]),
-        string_bytes(u["screen_name"]),
-        nullable_string_bytes(u["location"], null_first=True),
-        nullable_string_bytes(u["url"], null_first=True),
-        nullable_string_bytes(u["description"], null_first=True),
-        varint_bytes(u["followers_count"]), varint_bytes(u["friends_count"]),
-        array_bytes(e["hashtags"], lambda h: string_bytes(h["text"])),
-        array_bytes(e["user_mentions"], mention),
-    )
+    def mention(m: str) -> str:
+        return (f"concat({_varint_bytes_sql(f'{m}.id')}, {_string_bytes_sql(f'{m}.id_str')}, "
+                f"{_string_bytes_sql(f'{m}.screen_name')}, {_string_bytes_sql(f'{m}.name')})")
+
+    parts = [
+        _varint_bytes_sql("`id`"),
+        *[_string_bytes_sql(f"`{c}`") for c in ("id_str", "created_at", "timestamp_ms", "lang",
+                                                  "text")],
+        _varint_bytes_sql("`user`.`id`"),
+        *[_string_bytes_sql(f"`user`.`{c}`") for c in ("id_str", "name", "screen_name")],
+        *[nullable_string_bytes_sql(f"`user`.`{c}`", null_first=True)
+          for c in ("location", "url", "description")],
+        _varint_bytes_sql("`user`.`followers_count`"),
+        _varint_bytes_sql("`user`.`friends_count`"),
+        _array_bytes_sql("`entities`.`hashtags`", lambda h: _string_bytes_sql(f"{h}.text")),
+        _array_bytes_sql("`entities`.`user_mentions`", mention),
+    ]
+    return F.expr(f"concat({', '.join(parts)})")
 
 
 def summary_record_complete() -> Column:

@@ -37,14 +37,14 @@ def _jint(jvm, v):
 def test_varint_and_double_golden(spark):
     df = spark.createDataFrame([(0,), (-1,), (1,), (64,), (-10800,), (2 ** 62,), (-(2 ** 63),)],
                                "v long")
-    got = [r[0] for r in df.select(F.lower(A.varint_hex(F.col("v")))).collect()]
+    got = [r[0] for r in df.select(F.lower(A.varint_hex("v"))).collect()]
     expected = [brute.zigzag_varint(v).hex() for v in (0, -1, 1, 64, -10800, 2 ** 62, -(2 ** 63))]
     assert got == expected
     assert got[:5] == ["00", "01", "02", "8001", "dfa801"]
-    d = spark.createDataFrame([(1.5,), (-0.0,)], "d double").select(F.lower(A.double_hex(F.col("d"))))
+    d = spark.createDataFrame([(1.5,), (-0.0,)], "d double").select(F.lower(A.double_hex("d")))
     assert [r[0] for r in d.collect()] == ["000000000000f83f", "0000000000000080"]
     s = spark.createDataFrame([("é",), (None,)], "s string") \
-        .select(F.lower(A.nullable_string_hex(F.col("s"), null_first=False)))
+        .select(F.lower(A.nullable_string_hex("s", null_first=False)))
     assert [r[0] for r in s.collect()] == ["0004c3a9", "02"]
 
 
