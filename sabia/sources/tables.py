@@ -72,10 +72,12 @@ def read_status_stream(spark: SparkSession, path: str,
 def read_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw feed lines, one row per arrival offset.
 
-    Rows repeated under one ``seq`` are copies of one line, so they are
-    collapsed on ``seq`` (a shuffle on the offset, evenly spread).
+    Rows repeated under one ``seq`` are exact copies of one line, so a
+    ``distinct`` over the whole row collapses them. It plans as a hash
+    aggregation with map-side combining (``dropDuplicates`` on ``seq`` alone
+    would need a sort-based aggregate to carry the text along).
     """
-    return read_table(spark, tables_dir, "raw_messages").dropDuplicates(["seq"])
+    return read_table(spark, tables_dir, "raw_messages").distinct()
 
 
 def read_raw_message_stream(spark: SparkSession, path: str,
