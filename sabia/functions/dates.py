@@ -29,9 +29,15 @@ def parse_epoch_millis(c: Column) -> Column:
     return F.timestamp_millis(millis)
 
 
-def format_local_time(c: Column, pattern: str = BRAZILIAN_PATTERN) -> Column:
-    """Creation time as day-first text, as the collector's compact record shows it."""
-    return F.date_format(c, pattern)
+def format_local_time(c: Column, pattern: str = BRAZILIAN_PATTERN, tz: str | None = None
+                      ) -> Column:
+    """Creation time as day-first text, as the collector's compact record shows it.
+
+    Written in UTC (the session zone) unless ``tz`` names another zone, e.g.
+    'America/Sao_Paulo' for local wall-clock time.
+    """
+    shifted = c if tz is None else F.from_utc_timestamp(c, tz)
+    return F.date_format(shifted, pattern)
 
 
 def format_java_date(c: Column) -> Column:
