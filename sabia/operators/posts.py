@@ -8,7 +8,7 @@ not its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sabia.functions.dates import parse_epoch_millis, parse_feed_time
@@ -47,6 +47,12 @@ def late_arrivals(statuses: DataFrame, threshold_s: float = 3600.0) -> DataFrame
         .where(F.col("delay_s") > threshold_s)
 
 
+def distinct_tags(hashtags: Column) -> Column:
+    """A post's distinct normalised hashtags (empty ones dropped)."""
+    tags = F.transform(hashtags, lambda h: normalize_tag(h["text"]))
+    return F.array_distinct(F.filter(tags, lambda t: t.isNotNull() & (t != "")))
+
+
 def post_tags(posts: DataFrame, keep: list[str]) -> DataFrame:
     """One row per hashtag element with its normalised ``tag`` (empty tags dropped)."""
     return posts.select(*keep, F.explode("entities.hashtags").alias("_h")) \

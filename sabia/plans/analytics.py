@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sabia.operators import accounts as A
 from sabia.operators import posts as P
@@ -142,11 +143,17 @@ def sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised tag of collected posts (earliest delivery each): posts and word scores."""
     kept = collected_posts(read_statuses(spark, tables_dir), load_terms(spark, tables_dir))
-    posts = P.earliest_deliveries(kept).drop("deliveries")
+    # Both the tag side and the word side read these posts; checkpointing them
+    # (to the session's checkpoint folder) de-duplicates the deliveries once.
+    posts = P.earliest_deliveries(kept.select(
+        "id", "received_at", "created_at", "text", "geo", "user",
+        P.distinct_tags(F.col("entities.hashtags")).alias("_tags"))).drop("deliveries") \
+        .checkpoint()
     words = sentiment_words(posts, read_polarity_lexicon(spark, tables_dir),
                             read_affect_lexicon(spark, tables_dir),
                             load_stopwords(spark, tables_dir))
-    return W.hashtag_sentiment(P.post_tags(posts, ["id"]), words)
+    tags = posts.select("id", F.explode("_tags").alias("tag"))
+    return W.hashtag_sentiment(tags, words)
 
 
 def lexicon_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -156,3 +156,42 @@ def test_track_condition_matches_plain_python(spark, texts, terms):
     got = [r[0] for r in df.select(F.coalesce(track_condition(F.col("text"), folded),
                                               F.lit(False))).collect()]
     assert got == [brute.tracked(t, terms) for t in texts]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_hashtag_sentiment_matches_plain_python(spark, request, folder):
+    from sabia.plans import analytics
+
+    path = request.getfixturevalue(folder)
+    statuses, terms, stops, pol, aff = _lookups(path)
+    kept = [r for r in statuses
+            if (r["user"] or {}).get("lang") == "pt" and brute.tracked(r["text"], terms)]
+    first = {}
+    for r in kept:
+        if r["id"] not in first or r["received_at"] < first[r["id"]]["received_at"]:
+            first[r["id"]] = r
+    words = collections.defaultdict(list)
+    for w in brute.sentiment_rows(list(first.values()), terms, stops, pol, aff):
+        words[w[0]].append(w)
+    per_tag = collections.defaultdict(lambda: [0, 0, 0, 0, 0.0, 0])
+    for pid, r in first.items():
+        tags = {brute.fold(h["text"]).lower() for h in ((r["entities"] or {}).get("hashtags") or [])
+                if h and h["text"] is not None}
+        for tag in tags - {""}:
+            acc = per_tag[tag]
+            acc[0] += 1
+            for w in words[pid]:
+                acc[1] += 1
+                acc[2] += w[2] or 0
+                acc[3] += w[3] or 0
+                if w[4] is not None:
+                    acc[4] += w[4]
+                    acc[5] += 1
+    got = {r.tag: r for r in analytics.hashtag_sentiment(spark, path).collect()}
+    assert set(got) == set(per_tag)
+    for tag, (posts, n, neg, pos, vsum, vn) in per_tag.items():
+        g = got[tag]
+        assert (g.posts, g.words, g.negative, g.positive) == (posts, n, neg, pos)
+        assert (g.valence is None) == (vn == 0)
+        if vn:
+            assert abs(g.valence - vsum / vn) < 1e-9
