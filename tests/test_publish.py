@@ -166,3 +166,23 @@ def test_hashtag_publisher_keys_and_order(spark, small_dir):
     by_key = {int(r.key): r.value for r in out}
     assert [by_key[i] for i in range(len(msgs))] == [m[1] for m in msgs]
     assert {r.topic for r in out} <= {"hashtags"}
+
+
+def test_publisher_keeps_followed_or_tracked_posts(spark, small_dir):
+    lines = {r["seq"]: r["value"] for r in pq.read_table(f"{small_dir}/raw_messages.parquet")
+             .to_pylist()}
+    followed = {r["user_id"] for r in pq.read_table(f"{small_dir}/followed_users.parquet")
+                .to_pylist()}
+    terms = brute.watch_terms([(r["line_no"], r["line"])
+                               for r in pq.read_table(f"{small_dir}/watchlist.parquet").to_pylist()])
+    expected = set()
+    for seq, value in lines.items():
+        if brute.message_kind(value) != "status":
+            continue
+        obj = json.loads(value)
+        text = obj.get("text") if isinstance(obj.get("text"), str) else None
+        if (obj.get("user") or {}).get("id") in followed or brute.tracked(text, terms):
+            expected.add(seq)
+    published = {r.seq for r in publishing.avro_publisher(spark, small_dir).collect()}
+    rejected = {r.seq for r in publishing.flat_tweet_rejects(spark, small_dir).collect()}
+    assert published | rejected == expected and not (published & rejected)

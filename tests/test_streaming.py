@@ -180,3 +180,20 @@ def test_backfill_write_is_partitioned_and_skips_empty(spark, small_dir, scratch
     write_time_partitioned(S.sentiment_backfill(spark, small_dir).limit(0), f"{scratch}/none")
     files = [f for _, _, fs in os.walk(f"{scratch}/none") for f in fs if f.endswith(".parquet")]
     assert files == []
+
+
+def test_minute_stream_matches_batch_minutes(spark, small_dir, scratch):
+    inbox = f"{scratch}/inbox"
+    spark.read.parquet(f"{small_dir}/statuses.parquet").coalesce(1).write.parquet(inbox)
+    J._drain([J.start_sentiment_minutes(spark, inbox, small_dir, f"{scratch}/out",
+                                        f"{scratch}/ckpt", trigger=NOW)])
+    streamed = {r.minute: (r.words, r.negative, r.positive)
+                for r in spark.read.parquet(f"{scratch}/out").collect()}
+    batch = S.sentiment_backfill(spark, small_dir).where(F.col("batch_ms").isNotNull()) \
+        .groupBy(F.timestamp_millis("batch_ms").alias("minute")).agg(
+            F.count("*").alias("w"), F.coalesce(F.sum("negativo"), F.lit(0)).alias("n"),
+            F.coalesce(F.sum("positivo"), F.lit(0)).alias("p"))
+    expected = {r.minute: (r.w, r.n, r.p) for r in batch.collect()}
+    assert streamed and all(expected[m] == v for m, v in streamed.items())
+    latest = max(expected)
+    assert all((latest - m).total_seconds() >= 0 for m in streamed)
