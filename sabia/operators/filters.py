@@ -60,9 +60,11 @@ def _with_track_flag_by_join(df: DataFrame, terms: DataFrame, text_col: str) ->
     """Track matching for term lists too long to inline, as joins.
 
     Each row's distinct tokens are joined to the accepted tokens of every
-    term word; a (row, term) pair matches when all its words are hit.
+    term word; a (row, term) pair matches when all its words are hit. Rows
+    get an id and are checkpointed first, so the token side and the rows
+    joined back carry the same ids.
     """
-    rows = df.withColumn("_rid", F.monotonically_increasing_id())
+    rows = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
     words = (normalized_terms(terms)
              .withColumn("_tid", F.monotonically_increasing_id())
              .select("_tid", F.posexplode(F.split("term", " ")).alias("_wpos", "_word"))
