@@ -66,7 +66,11 @@ def compact_tweets(df: DataFrame, mode: str = "repaired") -> DataFrame:
 
 
 def flat_columns() -> list[Column]:
-    """The publisher's 22 flat fields in wire order."""
+    """The publisher's 22 flat fields in wire order.
+
+    Author counts become ints; a count outside the int range is null rather
+    than failing the job (the record is then rejected as incomplete).
+    """
     lat, lon = default_geo()
     u = F.col("user")
     return [
@@ -81,11 +85,11 @@ def flat_columns() -> list[Column]:
         u["location"].alias("user_location"),
         u["url"].alias("user_url"),
         u["description"].alias("user_description"),
-        u["followers_count"].cast("int").alias("user_followers_count"),
-        u["friends_count"].cast("int").alias("user_friends_count"),
-        u["listed_count"].cast("int").alias("user_listed_count"),
-        u["favourites_count"].cast("int").alias("user_favourites_count"),
-        u["statuses_count"].cast("int").alias("user_statuses_count"),
+        u["followers_count"].try_cast("int").alias("user_followers_count"),
+        u["friends_count"].try_cast("int").alias("user_friends_count"),
+        u["listed_count"].try_cast("int").alias("user_listed_count"),
+        u["favourites_count"].try_cast("int").alias("user_favourites_count"),
+        u["statuses_count"].try_cast("int").alias("user_statuses_count"),
         format_java_date(parse_feed_time(u["created_at"])).alias("user_created_at"),
         F.coalesce(u["utc_offset"], F.lit(-1)).cast("int").alias("user_utc_offset"),
         u["time_zone"].alias("user_time_zone"),
