@@ -37,8 +37,8 @@ def user_sentiment(words: DataFrame) -> DataFrame:
 
 def geo_sentiment_grid(words: DataFrame) -> DataFrame:
     located = words.where(~((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0)))
-    return located.groupBy(F.floor("latitude").cast("int").alias("cell_lat"),
-                           F.floor("longitude").cast("int").alias("cell_lon")) \
+    return located.groupBy(F.floor("latitude").try_cast("int").alias("cell_lat"),
+                           F.floor("longitude").try_cast("int").alias("cell_lon")) \
         .agg(F.countDistinct("id").alias("posts"), *_score_aggs())
 
 
