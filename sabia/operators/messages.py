@@ -164,8 +164,11 @@ def control_notices(raw: DataFrame) -> DataFrame:
     kinds = raw.select("seq", "received_at", "value",
                        message_kind(F.col("value")).alias("kind")) \
         .where(F.col("kind").isin(NOTICE_KINDS))
-    rows = evaluate_once(kinds, ["seq", "received_at", "kind"],
+    rows = evaluate_once(kinds, ["seq", "received_at", "kind", "value"],
                          n=F.from_json(F.col("value"), NOTICE))
+    # text fields are kept only when the JSON value is text (checked on the few
+    # warning and disconnect lines only)
+    v = F.try_parse_json(F.col("value"))
     k = F.col("kind")
     d, lim, sg = F.col("n.delete"), F.col("n.limit"), F.col("n.scrub_geo")
     w, dc = F.col("n.warning"), F.col("n.disconnect")
@@ -178,10 +181,11 @@ def control_notices(raw: DataFrame) -> DataFrame:
         F.when(k == "limit", lim["track"]).alias("track"),
         F.when(k == "delete", _integer_text(d["timestamp_ms"]))
         .when(k == "limit", _integer_text(lim["timestamp_ms"])).alias("timestamp_ms"),
-        F.when(k == "warning", w["code"])
+        F.when((k == "warning") & _is_json_string(v, "$.warning.code"), w["code"])
         .when(k == "disconnect", dc["code"].cast("string")).alias("code"),
-        F.when(k == "warning", w["message"])
-        .when(k == "disconnect", dc["reason"]).alias("message"),
+        F.when((k == "warning") & _is_json_string(v, "$.warning.message"), w["message"])
+        .when((k == "disconnect") & _is_json_string(v, "$.disconnect.reason"), dc["reason"])
+        .alias("message"),
     )
 
 

@@ -175,3 +175,21 @@ def test_deleted_post_audit(spark, request, folder):
         expected = min(created) if created else None
         assert (row.first_created_ts.replace(tzinfo=None) if row.first_created_ts else None) == \
             (expected.replace(tzinfo=None) if expected else None)
+
+
+def test_notice_text_fields_need_text(spark):
+    from sabia.operators.messages import control_notices
+
+    # made-up notices, some with values of the wrong JSON type
+    lines = ['{"warning":{"code":"FALLING_BEHIND","message":"slow","percent_full":90}}',
+             '{"warning":{"code":42,"message":{"a":1}}}',
+             '{"disconnect":{"code":7,"stream_name":"s","reason":"admin"}}',
+             '{"disconnect":{"code":"7","reason":12}}',
+             '{"limit":{"track":"5","timestamp_ms":1772409675106}}']
+    raw = spark.createDataFrame([(i, None, v) for i, v in enumerate(lines)],
+                                "seq long, received_at timestamp, value string")
+    got = {r.seq: (r.code, r.message, r.track, r.timestamp_ms)
+           for r in control_notices(raw).collect()}
+    assert got == {0: ("FALLING_BEHIND", "slow", None, None), 1: (None, None, None, None),
+                   2: ("7", "admin", None, None), 3: (None, None, None, None),
+                   4: (None, None, None, 1772409675106)}
