@@ -161,3 +161,22 @@ SELECT hour_start, kind, count(*) AS messages,
        max(CASE WHEN kind = 'limit'
                 THEN try_cast(json_extract(value, '$.limit.track') AS BIGINT) END) AS max_track
 FROM k GROUP BY hour_start, kind"""
+
+DELETED_POST_AUDIT_SQL = f"""
+WITH lines AS (SELECT DISTINCT seq, received_at, value FROM raw_messages),
+k AS (SELECT seq, received_at, value, {MESSAGE_KIND_SQL} AS kind FROM lines),
+notices AS (
+  SELECT try_cast(json_extract(value, '$.delete.status.id') AS BIGINT) AS status_id,
+         received_at AT TIME ZONE 'UTC' AS received_at
+  FROM k WHERE kind = 'delete'),
+n AS (SELECT status_id, count(*) AS notices, min(received_at) AS first_notice_at
+      FROM notices WHERE status_id IS NOT NULL GROUP BY status_id),
+posts AS (
+  SELECT try_cast(json_extract(value, '$.id') AS BIGINT) AS id,
+         try_strptime(json_extract_string(value, '$.created_at'), '%a %b %d %H:%M:%S %z %Y')
+           AT TIME ZONE 'UTC' AS created_ts
+  FROM k WHERE kind = 'status')
+SELECT n.status_id, n.notices, n.first_notice_at, count(p.id) AS posts_seen,
+       min(p.created_ts) AS first_created_ts
+FROM n LEFT JOIN posts p ON p.id = n.status_id
+GROUP BY n.status_id, n.notices, n.first_notice_at"""

@@ -36,6 +36,7 @@ CASES = [
     (analytics.top_words_daily, analytics.TOP_WORDS_DAILY_SQL),
     (analytics.word_frequency_hourly, analytics.WORD_FREQUENCY_HOURLY_SQL),
     (analytics.sentiment_hourly, analytics.SENTIMENT_HOURLY_SQL),
+    (feed.deleted_post_audit, feed.DELETED_POST_AUDIT_SQL),
 ]
 
 
