@@ -180,3 +180,34 @@ SELECT n.status_id, n.notices, n.first_notice_at, count(p.id) AS posts_seen,
        min(p.created_ts) AS first_created_ts
 FROM n LEFT JOIN posts p ON p.id = n.status_id
 GROUP BY n.status_id, n.notices, n.first_notice_at"""
+
+CONTROL_NOTICES_SQL = f"""
+WITH lines AS (SELECT DISTINCT seq, received_at, value FROM raw_messages),
+k AS (SELECT seq, received_at, value, {MESSAGE_KIND_SQL} AS kind FROM lines)
+SELECT seq, received_at AT TIME ZONE 'UTC' AS received_at, kind,
+  CASE WHEN kind = 'delete' AND json_type(value, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(value, '$.delete.status.id') AS BIGINT) END AS status_id,
+  CASE WHEN kind = 'delete' AND json_type(value, '$.delete.status.user_id') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(value, '$.delete.status.user_id') AS BIGINT)
+       WHEN kind = 'scrub_geo' AND json_type(value, '$.scrub_geo.user_id') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(value, '$.scrub_geo.user_id') AS BIGINT) END AS user_id,
+  CASE WHEN kind = 'scrub_geo'
+        AND json_type(value, '$.scrub_geo.up_to_status_id') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(value, '$.scrub_geo.up_to_status_id') AS BIGINT) END
+    AS up_to_status_id,
+  CASE WHEN kind = 'limit' AND json_type(value, '$.limit.track') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(value, '$.limit.track') AS BIGINT) END AS track,
+  CASE WHEN kind = 'delete'
+       THEN try_cast(json_extract_string(value, '$.delete.timestamp_ms') AS BIGINT)
+       WHEN kind = 'limit'
+       THEN try_cast(json_extract_string(value, '$.limit.timestamp_ms') AS BIGINT) END
+    AS timestamp_ms,
+  CASE WHEN kind = 'warning' AND json_type(value, '$.warning.code') = 'VARCHAR'
+       THEN json_extract_string(value, '$.warning.code')
+       WHEN kind = 'disconnect' AND json_type(value, '$.disconnect.code') IN ('BIGINT', 'UBIGINT')
+       THEN json_extract_string(value, '$.disconnect.code') END AS code,
+  CASE WHEN kind = 'warning' AND json_type(value, '$.warning.message') = 'VARCHAR'
+       THEN json_extract_string(value, '$.warning.message')
+       WHEN kind = 'disconnect' AND json_type(value, '$.disconnect.reason') = 'VARCHAR'
+       THEN json_extract_string(value, '$.disconnect.reason') END AS message
+FROM k WHERE kind IN ('delete', 'limit', 'scrub_geo', 'warning', 'disconnect')"""

@@ -37,6 +37,7 @@ CASES = [
     (analytics.word_frequency_hourly, analytics.WORD_FREQUENCY_HOURLY_SQL),
     (analytics.sentiment_hourly, analytics.SENTIMENT_HOURLY_SQL),
     (feed.deleted_post_audit, feed.DELETED_POST_AUDIT_SQL),
+    (feed.control_notices, feed.CONTROL_NOTICES_SQL),
 ]
 
 
