@@ -265,3 +265,14 @@ SELECT dt, hour, count(DISTINCT id) AS posts, count(*) AS words,
        coalesce(sum(negativo), 0) AS negative, coalesce(sum(positivo), 0) AS positive,
        avg(valencia_media) AS valence, avg(alerta_media) AS arousal
 FROM w WHERE dt IS NOT NULL GROUP BY ALL"""
+
+PARSE_STATUS_TIMES_SQL = f"""
+WITH t AS (
+  SELECT id, received_at AT TIME ZONE 'UTC' AS received_at, {_CREATED_SQL} AS created_ts,
+         {FEED_TIME_SQL.format(col='"user".created_at')} AS user_created_ts,
+         CASE WHEN regexp_full_match(timestamp_ms, '-?[0-9]{{1,18}}')
+              THEN epoch_ms(CAST(timestamp_ms AS BIGINT)) END AS ms_ts
+  FROM statuses)
+SELECT id, received_at, created_ts, user_created_ts, ms_ts,
+       date_trunc('second', created_ts) = date_trunc('second', ms_ts) AS agrees
+FROM t"""

@@ -38,6 +38,7 @@ CASES = [
     (analytics.sentiment_hourly, analytics.SENTIMENT_HOURLY_SQL),
     (feed.deleted_post_audit, feed.DELETED_POST_AUDIT_SQL),
     (feed.control_notices, feed.CONTROL_NOTICES_SQL),
+    (analytics.parse_status_times, analytics.PARSE_STATUS_TIMES_SQL),
 ]
 
 
