@@ -14,8 +14,8 @@ from sabia.operators.filters import tweet_lang_filter as _tweet_lang
 from sabia.operators.filters import user_lang_filter as _user_lang
 from sabia.operators.projections import split_user
 from sabia.operators.sentiment import collected_posts, sentiment_words
-from sabia.plans.sentiment import (FEED_TIME_SQL, SENTIMENT_BACKFILL_SQL, load_stopwords,
-                                   load_terms, sentiment_backfill)
+from sabia.plans.sentiment import (FEED_TIME_SQL, SENTIMENT_BACKFILL_SQL, fold_sql,
+                                   load_stopwords, load_terms, sentiment_backfill)
 from sabia.sources.tables import (read_affect_lexicon, read_followed_users,
                                   read_polarity_lexicon, read_statuses)
 
@@ -276,3 +276,38 @@ WITH t AS (
 SELECT id, received_at, created_ts, user_created_ts, ms_ts,
        date_trunc('second', created_ts) = date_trunc('second', ms_ts) AS agrees
 FROM t"""
+
+HASHTAG_TRENDS_HOURLY_SQL = f"""
+WITH firsts AS (
+  SELECT id, arg_min(struct_pack(c := created_at, h := entities.hashtags), received_at) AS r
+  FROM statuses GROUP BY id),
+hours AS (
+  SELECT id, date_trunc('hour', {FEED_TIME_SQL.format(col='r.c')}) AS hour_start, r.h AS h
+  FROM firsts),
+tags AS (
+  SELECT hour_start, id, lower({fold_sql('t.text')}) AS tag
+  FROM hours, unnest(h) AS u(t) WHERE hour_start IS NOT NULL)
+SELECT hour_start, tag, count(DISTINCT id) AS posts, count(*) AS occurrences
+FROM tags WHERE tag <> '' GROUP BY hour_start, tag"""
+
+
+def _lexicon_audit_sql(table: str, name: str, scores: str) -> str:
+    return f"""
+SELECT '{name}' AS lexicon, palavra,
+  CASE WHEN palavra IS NULL THEN 'null'
+       WHEN trim(palavra, ' ') = '' THEN 'blank'
+       WHEN palavra LIKE ' %' OR palavra LIKE '% ' THEN 'padded'
+       WHEN palavra <> lower(palavra) THEN 'upper'
+       WHEN regexp_matches(palavra, '[^\\x00-\\x7F]') THEN 'non_ascii'
+       WHEN NOT regexp_full_match(palavra, '[a-z'']{{3,}}') THEN 'not_token'
+       WHEN count(*) > 1 THEN 'repeated' END AS issue,
+  count(*) AS rows, count(DISTINCT struct_pack({scores})) > 1 AS conflicting
+FROM {table} GROUP BY palavra"""
+
+
+LEXICON_KEY_AUDIT_SQL = (
+    "SELECT * FROM (" + _lexicon_audit_sql("polarity_lexicon", "polarity",
+                                           "n := negativo, p := positivo")
+    + " UNION ALL " + _lexicon_audit_sql("affect_lexicon", "affect",
+                                         "v := valencia_media, a := alerta_media")
+    + ") WHERE issue IS NOT NULL")

@@ -39,6 +39,8 @@ CASES = [
     (feed.deleted_post_audit, feed.DELETED_POST_AUDIT_SQL),
     (feed.control_notices, feed.CONTROL_NOTICES_SQL),
     (analytics.parse_status_times, analytics.PARSE_STATUS_TIMES_SQL),
+    (analytics.hashtag_trends_hourly, analytics.HASHTAG_TRENDS_HOURLY_SQL),
+    (analytics.lexicon_key_audit, analytics.LEXICON_KEY_AUDIT_SQL),
 ]
 
 
