@@ -9,7 +9,7 @@ from sabia.functions.dates import parse_feed_time
 from sabia.operators import messages as M
 from sabia.operators.filters import with_track_flag
 from sabia.operators.sentiment import collected_posts, sentiment_words
-from sabia.plans.sentiment import load_stopwords, load_terms
+from sabia.plans.sentiment import READ_WATCHLIST_SQL, fold_sql, load_stopwords, load_terms
 from sabia.sinks.files import write_table, write_time_partitioned
 from sabia.sinks.messages import publish
 from sabia.sources.tables import (read_affect_lexicon, read_polarity_lexicon,
@@ -211,3 +211,30 @@ SELECT seq, received_at AT TIME ZONE 'UTC' AS received_at, kind,
        WHEN kind = 'disconnect' AND json_type(value, '$.disconnect.reason') = 'VARCHAR'
        THEN json_extract_string(value, '$.disconnect.reason') END AS message
 FROM k WHERE kind IN ('delete', 'limit', 'scrub_geo', 'warning', 'disconnect')"""
+
+RAW_RELAY_SQL = f"""
+WITH terms AS ({READ_WATCHLIST_SQL}),
+term_words AS (
+  SELECT DISTINCT pos AS tid, w AS word
+  FROM terms, unnest(string_split(lower({fold_sql('term')}), ' ')) AS u(w) WHERE w <> ''),
+term_sizes AS (SELECT tid, count(*) AS n FROM term_words GROUP BY tid),
+accepted AS (
+  SELECT tid, word, word AS tok FROM term_words
+  UNION ALL SELECT tid, word, '#' || word FROM term_words WHERE left(word, 1) NOT IN ('#', '@')
+  UNION ALL SELECT tid, word, '@' || word FROM term_words WHERE left(word, 1) NOT IN ('#', '@')),
+lines AS (SELECT DISTINCT seq, value FROM raw_messages),
+k AS (SELECT seq, value, {MESSAGE_KIND_SQL} AS kind FROM lines),
+posts AS (
+  SELECT seq, CASE WHEN json_type(value, '$.text') = 'VARCHAR'
+                   THEN json_extract_string(value, '$.text') END AS text
+  FROM k WHERE kind = 'status'),
+tokens AS (
+  SELECT DISTINCT seq, unnest(regexp_extract_all(lower({fold_sql('text')}), '[#@]?\\w+')) AS tok
+  FROM posts),
+tracked AS (
+  SELECT DISTINCT t.seq FROM tokens t JOIN accepted a ON t.tok = a.tok
+  JOIN term_sizes s ON s.tid = a.tid
+  GROUP BY t.seq, a.tid, s.n HAVING count(DISTINCT a.word) = s.n)
+SELECT seq, 'hadoop' AS topic, value FROM k
+WHERE kind <> 'status' OR seq IN (SELECT seq FROM tracked)
+ORDER BY seq LIMIT 1000"""

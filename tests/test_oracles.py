@@ -41,6 +41,7 @@ CASES = [
     (analytics.parse_status_times, analytics.PARSE_STATUS_TIMES_SQL),
     (analytics.hashtag_trends_hourly, analytics.HASHTAG_TRENDS_HOURLY_SQL),
     (analytics.lexicon_key_audit, analytics.LEXICON_KEY_AUDIT_SQL),
+    (feed.raw_relay, feed.RAW_RELAY_SQL),
 ]
 
 
