@@ -14,7 +14,7 @@ from sabia.operators import publish as P
 from sabia.operators.messages import parse_posts
 from sabia.operators.projections import flat_columns, hashtag_fanout as _fanout
 from sabia.operators.projections import summary_columns
-from sabia.plans.sentiment import load_terms
+from sabia.plans.sentiment import FEED_TIME_SQL, READ_WATCHLIST_SQL, fold_sql, load_terms
 from sabia.sinks.messages import publish
 from sabia.sources.tables import read_followed_users, read_raw_messages, read_statuses
 
@@ -91,3 +91,31 @@ HASHTAG_FANOUT_SQL = """
 SELECT id, received_at AT TIME ZONE 'UTC' AS received_at, CAST(i - 1 AS INTEGER) AS pos,
        entities.hashtags[i].text AS hashtag, text
 FROM statuses, range(1, coalesce(len(entities.hashtags), 0) + 1) AS t(i)"""
+
+HASHTAG_PUBLISHER_SQL = f"""
+WITH terms AS ({READ_WATCHLIST_SQL}),
+term_words AS (
+  SELECT DISTINCT pos AS tid, w AS word
+  FROM terms, unnest(string_split(lower({fold_sql('term')}), ' ')) AS u(w) WHERE w <> ''),
+term_sizes AS (SELECT tid, count(*) AS n FROM term_words GROUP BY tid),
+accepted AS (
+  SELECT tid, word, word AS tok FROM term_words
+  UNION ALL SELECT tid, word, '#' || word FROM term_words WHERE left(word, 1) NOT IN ('#', '@')
+  UNION ALL SELECT tid, word, '@' || word FROM term_words WHERE left(word, 1) NOT IN ('#', '@')),
+posts AS (SELECT row_number() OVER () AS rid, * FROM statuses WHERE lang = 'pt'),
+tokens AS (
+  SELECT DISTINCT rid, unnest(regexp_extract_all(lower({fold_sql('text')}), '[#@]?\\w+')) AS tok
+  FROM posts),
+tracked AS (
+  SELECT DISTINCT t.rid FROM tokens t JOIN accepted a ON t.tok = a.tok
+  JOIN term_sizes s ON s.tid = a.tid
+  GROUP BY t.rid, a.tid, s.n HAVING count(DISTINCT a.word) = s.n),
+messages AS (
+  SELECT {FEED_TIME_SQL.format(col='created_at')} AS created, id, received_at, i - 1 AS pos, text
+  FROM posts, range(1, coalesce(len(entities.hashtags), 0) + 1) AS r(i)
+  WHERE rid IN (SELECT rid FROM tracked))
+SELECT 'hashtags' AS topic,
+       CAST(row_number() OVER (ORDER BY created NULLS LAST, id, received_at, pos) - 1 AS VARCHAR)
+         AS key,
+       text AS value
+FROM messages"""

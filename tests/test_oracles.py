@@ -42,6 +42,7 @@ CASES = [
     (analytics.hashtag_trends_hourly, analytics.HASHTAG_TRENDS_HOURLY_SQL),
     (analytics.lexicon_key_audit, analytics.LEXICON_KEY_AUDIT_SQL),
     (feed.raw_relay, feed.RAW_RELAY_SQL),
+    (publishing.hashtag_publisher, publishing.HASHTAG_PUBLISHER_SQL),
 ]
 
 
