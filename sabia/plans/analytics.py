@@ -311,3 +311,9 @@ LEXICON_KEY_AUDIT_SQL = (
     + " UNION ALL " + _lexicon_audit_sql("affect_lexicon", "affect",
                                          "v := valencia_media, a := alerta_media")
     + ") WHERE issue IS NOT NULL")
+
+APPROX_TOP_HASHTAGS_SQL = f"""
+WITH tags AS (
+  SELECT lower({fold_sql('h.text')}) AS tag FROM statuses, unnest(entities.hashtags) AS u(h)),
+c AS (SELECT tag, count(*) AS count FROM tags WHERE tag <> '' GROUP BY tag)
+SELECT tag, count FROM c WHERE CAST(count AS DOUBLE) >= 0.01 * (SELECT sum(count) FROM c)"""

@@ -43,6 +43,7 @@ CASES = [
     (analytics.lexicon_key_audit, analytics.LEXICON_KEY_AUDIT_SQL),
     (feed.raw_relay, feed.RAW_RELAY_SQL),
     (publishing.hashtag_publisher, publishing.HASHTAG_PUBLISHER_SQL),
+    (analytics.approx_top_hashtags, analytics.APPROX_TOP_HASHTAGS_SQL),
 ]
 
 
