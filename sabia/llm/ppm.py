@@ -94,7 +94,7 @@ class ByteModel:
         self.classes[used] = np.arange(len(used))
         width = len(used) + 1
         rest = 256 - len(used)
-        uniform = np.full(width, 1 / 256)
+        uniform = np.full(width, 1 / 256, np.float32)
         uniform[-1] = max(rest, 1) / 256
         self.steps, self.logs = [], []
         shorter, shorter_keys = uniform[None, :], np.zeros(1, np.uint64)
@@ -106,9 +106,13 @@ class ByteModel:
             total, distinct = seen.sum(1), (seen > 0).sum(1)
             parent = shorter[np.searchsorted(shorter_keys, keys & np.uint64(
                 (1 << 8 * max(k - 1, 0)) - 1))] if k else np.repeat(shorter, len(keys), 0)
-            left = np.where(seen > 0, 0, parent)
-            spread = distinct / (total + distinct) / np.maximum(left.sum(1), 1e-30)
-            probs = np.where(seen > 0, seen / (total + distinct)[:, None], left * spread[:, None])
+            # Unseen bytes share the escape probability as the shorter context spreads it.
+            parent[seen > 0] = 0
+            all_ = total + distinct
+            parent *= (distinct / all_ / np.maximum(parent.sum(1), 1e-30))[:, None].astype(np.float32)
+            seen /= all_[:, None].astype(np.float32)
+            probs = parent
+            probs += seen
             if k:
                 step = np.zeros((len(shorter_rows) + 1, width), np.int32)
                 # A context's first k - 1 bytes are a context too.
@@ -118,7 +122,8 @@ class ByteModel:
                 last = self.classes[(keys & np.uint64(255)).astype(np.int64)]
                 step[before[known] + 1, last[known]] = np.flatnonzero(known) + 1
                 self.steps.append(step)
-            self.logs.append(np.log10(np.vstack([uniform[None, :], probs])).astype(np.float32))
+            table = np.vstack([uniform[None, :], probs])
+            self.logs.append(np.log10(np.maximum(table, 1e-30, out=table), out=table))
             shorter, shorter_keys, shorter_rows = probs, keys, keys
         # A byte of the last class is one of those never seen.
         for table in self.logs:
@@ -173,7 +178,7 @@ SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_sum
           "score double, rare array<binary>")
 
 
-def text_scores(docs: DataFrame, max_grams: int = 600_000, max_common: int = 200_000) -> DataFrame:
+def text_scores(docs: DataFrame, max_grams: int = 600_000, max_common: int = 100_000) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row.
 
     ``score`` is the log10 probability of the text under the byte model: A-Z
@@ -200,8 +205,8 @@ def text_scores(docs: DataFrame, max_grams: int = 600_000, max_common: int = 200
     train_tokens, distinct = total[0] or 0, total[1]
     model = spark.sparkContext.broadcast((
         vars(ByteModel(_kept_grams(counts.where(F.col("gram").isNotNull()), max_grams))),
-        {r["word"]: r["n"] for r in words.orderBy(F.desc("n"), "word").limit(max_common)
-         .toArrow().to_pylist()}))
+        dict(zip(*(column.to_pylist() for column in words.orderBy(F.desc("n"), "word")
+                   .limit(max_common).toArrow().columns)))))
     spread = train_tokens + 0.5 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
