@@ -128,35 +128,53 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id long, place int, code long, start int, part binary")
 
 
-def _repeated_starts(rows: pa.Table, length: int, powers) -> tuple[np.ndarray, ...]:
-    """``doc_id, first, last`` of the runs of starts of repeated strings. Holds whole codes."""
-    before, n = length - RUN, rows.num_rows
-    place, start = (rows[c].to_numpy().astype(np.int64) for c in ("place", "start"))
-    parts = rows["part"].to_pylist()
-    # Bytes are aligned at the sample; what lies outside the text is blank and left out below.
-    left = before - (place - start)
+def _string_keys(places, starts, codes, parts: list[bytes], length: int, powers) -> np.ndarray:
+    """A key for the string at every offset around each sample; 0 where it leaves the text.
+
+    Copies of a string have the same sample at the same offset, so equal keys
+    stand for different places.
+    """
+    before = length - RUN
+    # Bytes are aligned at the sample; what lies outside the text is blank.
+    left = before - (places - starts)
     grid = np.frombuffer(b"".join(
         b"\0" * x + part + b"\0" * (before + length - x - len(part))
-        for x, part in zip(left.tolist(), parts)), np.uint8).reshape(n, before + length)
-    strings = run_hashes(grid, length, powers)
+        for x, part in zip(left.tolist(), parts)), np.uint8).reshape(len(parts), before + length)
     offsets = np.arange(before + 1)
+    keys = run_hashes(grid, length, powers) ^ _mixed(
+        codes.view(np.uint64)[:, None] + offsets.astype(np.uint64) * np.uint64(_BASE))
     ends = left + np.array([len(part) for part in parts])
-    inside = (offsets >= left[:, None]) & (offsets + length <= ends[:, None])
-    # A copy has the same sample at the same offset.
-    keys = strings ^ _mixed(rows["code"].to_numpy().view(np.uint64)[:, None]
-                            + offsets.astype(np.uint64) * np.uint64(_BASE))
-    flat = keys[inside]
-    order = np.argsort(flat, kind="stable")
-    equal = flat[order][1:] == flat[order][:-1]
-    twice = np.zeros(len(flat), bool)
-    twice[order[1:][equal]] = True
-    twice[order[:-1][equal]] = True
-    grid_twice = np.zeros((n, before + 3), np.int8)
-    grid_twice[:, 1:-1][inside] = twice
-    row, first = np.nonzero(np.diff(grid_twice, axis=1) == 1)
-    _, last = np.nonzero(np.diff(grid_twice, axis=1) == -1)
-    base = place[row] - before
-    return rows["doc_id"].to_numpy()[row], base + first, base + last - 1
+    keys[(offsets < left[:, None]) | (offsets + length > ends[:, None])] = 0
+    return keys
+
+
+def _repeated_starts(rows: pa.Table, length: int, powers, chunk: int = 5000
+                     ) -> tuple[np.ndarray, ...]:
+    """``doc_id, first, last`` of the runs of starts of repeated strings. Holds whole codes."""
+    ids, places, codes, starts = (rows[c].to_numpy().astype(np.int64)
+                                  for c in ("doc_id", "place", "code", "start"))
+    parts = rows["part"].to_pylist()
+    # Samples with the same surroundings are worked out once, and are repeated throughout.
+    around = np.array([hash(x) for x in zip(codes.tolist(), (places - starts).tolist(), parts)])
+    _, one, which, times = np.unique(around, return_index=True, return_inverse=True,
+                                     return_counts=True)
+    keys = np.concatenate([_string_keys(places[i], starts[i], codes[i], [parts[j] for j in i],
+                                        length, powers)
+                           for i in np.split(one, range(chunk, len(one), chunk))])
+    ordered = np.sort(keys, axis=None)
+    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    twice = np.zeros((len(one), keys.shape[1] + 2), np.int8)
+    twice[:, 1:-1] = (np.isin(keys, repeated) | (times > 1)[:, None]) & (keys != 0)
+    row, first = np.nonzero(np.diff(twice, axis=1) == 1)
+    _, last = np.nonzero(np.diff(twice, axis=1) == -1)
+    # Give each sample the runs of its surroundings.
+    runs = np.bincount(row, minlength=len(one))
+    begin = np.concatenate([[0], np.cumsum(runs)[:-1]])
+    sample = np.repeat(np.arange(len(which)), runs[which])
+    nth = np.arange(len(sample)) - np.repeat(np.cumsum(runs[which]) - runs[which], runs[which])
+    run = begin[which][sample] + nth
+    base = places[sample] - (length - RUN)
+    return ids[sample], base + first[run], base + last[run] - 1
 
 
 def _rank_by_string(parts: DataFrame, length: int) -> DataFrame:
