@@ -129,10 +129,9 @@ def _points(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) ->
         point, "id long, n long, digest long, counts binary, first array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, points: DataFrame, width: int, percent: int
+def _verified(pairs: DataFrame, docs: DataFrame, vectors: DataFrame, width: int, percent: int
               ) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets are similar enough."""
-    narrow = points.select("id", "counts")
 
     def possible(a: pd.Series, b: pd.Series) -> pd.Series:
         if not len(a):
@@ -146,7 +145,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, points: DataFrame, width: int,
             return len(np.intersect1d(x, y, True)) >= needed_overlap(len(x), len(y), percent)
         return pd.Series([shared(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    near = saved(pairs.join(narrow.toDF("a", "counts_a"), "a").join(narrow.toDF("b", "counts_b"), "b")
+    near = saved(pairs.join(vectors.toDF("a", "counts_a"), "a").join(vectors.toDF("b", "counts_b"), "b")
                  .where(F.pandas_udf(possible, "boolean")("counts_a", "counts_b"))
                  .select("a", "b"))
     ids = small_side(saved(near.select("a").union(near.select("b")).distinct().toDF("doc_id")))
@@ -221,19 +220,20 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     small_batches(docs.sparkSession)
     points = saved(_points(docs, width, percent, _frequent(docs, width)))
+    vectors = points.select("id", "counts").dropDuplicates(["id"])
     same = points.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("twin"))
     members = saved(points.select("id", "n", "digest").join(same, ["digest", "n"], "left")
                     .select("id", "n", F.coalesce("twin", "id").alias("twin")))
-    single = points.join(members.where("id = twin AND n > 0").select("id").distinct(), "id",
-                         "left_semi").dropDuplicates(["id"])
+    single = members.where("id = twin AND n > 0").select("id").distinct()
     by_shingle = Window.partitionBy("shingle")
-    shared = saved(single.select("id", F.explode("first").alias("shingle"))
+    shared = saved(points.select("id", "first").join(single, "id", "left_semi")
+                   .select("id", F.explode("first").alias("shingle"))
                    .withColumn("least", F.min("id").over(by_shingle))
                    .withColumn("most", F.max("id").over(by_shingle))
                    .where("least < most").select("shingle", "id", "least"))
     stars = shared.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")) \
         .distinct()
-    links = _verified(stars, docs, single, width, percent)
+    links = _verified(stars, docs, vectors, width, percent)
     found = saved(smallest_reachable(links))
     # What is still apart although it shares a shingle.
     labelled = shared.join(found, F.col("id") == F.col("node"), "left") \
@@ -252,8 +252,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         .withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int")))) \
         .select("shingle", F.least("block", "other").alias("side_a"),
                 F.greatest("block", "other").alias("side_b"), "block", "id", "component") \
-        .join(single.select("id", "counts"), "id")
-    more = _verified(_across(dealt, percent).join(stars, ["a", "b"], "left_anti"), docs, single,
+        .join(vectors, "id")
+    more = _verified(_across(dealt, percent).join(stars, ["a", "b"], "left_anti"), docs, vectors,
                      width, percent)
     final = smallest_reachable(links.union(more))
     return members.join(final, F.col("twin") == F.col("node"), "left").select(
