@@ -24,9 +24,10 @@ def parse_feed_time(c: Column) -> Column:
 
 
 def parse_epoch_millis(c: Column) -> Column:
-    """Epoch milliseconds held as text, null unless the text is an integer."""
+    """Epoch milliseconds held as text, null unless the text is an integer that a timestamp
+    (64-bit microseconds) can hold."""
     millis = F.when(F.coalesce(c.rlike(r"^-?[0-9]{1,18}$"), F.lit(False)), c.cast("long"))
-    return F.timestamp_millis(millis)
+    return F.timestamp_millis(F.when(F.abs(millis) <= (1 << 63) // 1000 - 1, millis))
 
 
 def format_local_time(c: Column, pattern: str = BRAZILIAN_PATTERN, tz: str | None = None

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sabia.operators.graph import smallest_reachable
+
 
 PROFILE_FIELDS = ["screen_name", "name", "location", "description", "lang",
                   "followers_count", "statuses_count"]
@@ -98,41 +100,17 @@ def merge_user_profiles(spark: SparkSession, table_path: str, statuses: DataFram
     return version
 
 
-def mention_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the undirected mention graph by min-label propagation.
+def mention_components(edges: DataFrame) -> DataFrame:
+    """Connected components of the undirected mention graph: ``user_id, component, size``.
 
-    Each round gives every node the smallest label among itself and its
-    neighbours, then jumps each label to its own label (pointer jumping),
-    which shortens long chains. Labels are checkpointed every round (to the
-    session's checkpoint folder) so the plan does not grow with the rounds.
-    The loop on the driver only counts changed labels; it stops at the fixed
-    point.
+    A component is named by its smallest account id. Accounts that only mention
+    themselves are components of their own.
     """
-    pairs = edges.select(F.col("src_id").alias("a"), F.col("dst_id").alias("b")) \
-        .where(F.col("a") != F.col("b"))
-    links = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-        .distinct().checkpoint()
-    nodes = edges.select(F.col("src_id").alias("node")) \
-        .unionByName(edges.select(F.col("dst_id").alias("node"))) \
+    links = edges.select(F.col("src_id").alias("a"), F.col("dst_id").alias("b"))
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")) \
         .where(F.col("node").isNotNull()).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        spread = links.join(labels.withColumnRenamed("node", "a"), "a") \
-            .select(F.col("b").alias("node"), "label")
-        nearest = labels.unionByName(spread).groupBy("node") \
-            .agg(F.min("label").alias("label")).checkpoint()
-        lookup = nearest.select(F.col("node").alias("_n"),
-                                                     F.col("label").alias("_l"))
-        jumped = nearest.join(lookup, F.col("label") == F.col("_n"), "left") \
-            .select("node", F.least("label", F.coalesce("_l", "label")).alias("label")) \
-            .checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"mention components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("user_id"), F.col("label").alias("component"), "size")
+    labels = nodes.join(smallest_reachable(links), "node", "left") \
+        .select("node", F.coalesce("component", "node").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("user_id"), "component", "size")

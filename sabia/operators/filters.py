@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sabia.functions.text import candidate_tokens, fold_accents, track_tokens
-from sabia.sources.lookups import MAX_INLINE_ROWS, bounded_collect
+from sabia.functions.text import candidate_tokens, fold_accents
 
 _TRACK_FLAG = "_tracked"
 
@@ -49,49 +49,16 @@ def track_condition(text: Column, term_list: list[str]) -> Column:
         if not nested:
             return F.lit(False)
         bare = sorted({w[-1].lstrip("#@") for t in nested for w in t})
-    terms_lit = F.array(*[F.array(*[F.array(*[F.lit(v) for v in w]) for w in t])
-                          for t in nested])
+    # One JSON constant, which Spark folds while planning, however long the list is.
+    terms_lit = F.from_json(F.lit(json.dumps(nested)), "array<array<array<string>>>")
     hits = candidate_tokens(text, bare)
     return F.exists(F.array(hits), lambda m: F.exists(
         terms_lit, lambda t: F.forall(t, lambda w: F.arrays_overlap(m, w))))
 
 
-def _with_track_flag_by_join(df: DataFrame, terms: DataFrame, text_col: str) -> DataFrame:
-    """Track matching for term lists too long to inline, as joins.
-
-    Each row's distinct tokens are joined to the accepted tokens of every
-    term word; a (row, term) pair matches when all its words are hit. Rows
-    get an id and are checkpointed first, so the token side and the rows
-    joined back carry the same ids.
-    """
-    rows = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
-    words = (normalized_terms(terms)
-             .withColumn("_tid", F.monotonically_increasing_id())
-             .select("_tid", F.posexplode(F.split("term", " ")).alias("_wpos", "_word"))
-             .where(F.col("_word") != ""))
-    sizes = words.groupBy("_tid").agg(F.count("*").alias("_nwords"))
-    accepted = words.select(
-        "_tid", "_wpos",
-        F.explode(F.when(F.substring("_word", 1, 1).isin("#", "@"), F.array("_word"))
-                  .otherwise(F.array("_word", F.concat(F.lit("#"), "_word"),
-                                     F.concat(F.lit("@"), "_word")))).alias("_tok"))
-    tokens = rows.select("_rid", F.explode(F.array_distinct(track_tokens(F.col(text_col))))
-                         .alias("_tok"))
-    matched = (tokens.join(accepted, "_tok")
-               .select("_rid", "_tid", "_wpos").distinct()
-               .groupBy("_rid", "_tid").agg(F.count("*").alias("_hit"))
-               .join(sizes, "_tid")
-               .where(F.col("_hit") == F.col("_nwords"))
-               .select("_rid").distinct().withColumn(_TRACK_FLAG, F.lit(True)))
-    return (rows.join(matched, "_rid", "left")
-            .withColumn(_TRACK_FLAG, F.coalesce(F.col(_TRACK_FLAG), F.lit(False)))
-            .drop("_rid"))
-
-
-def inline_terms(terms: DataFrame) -> list[str] | None:
-    """Normalised terms as a Python list when the list is short enough to inline."""
-    rows = bounded_collect(normalized_terms(terms), MAX_INLINE_ROWS)
-    return None if rows is None else [r["term"] for r in rows]
+def inline_terms(terms: DataFrame) -> list[str]:
+    """Normalised terms as a Python list."""
+    return [r["term"] for r in normalized_terms(terms).collect()]
 
 
 def with_track_flag(df: DataFrame, terms: DataFrame | list[str],
@@ -101,12 +68,7 @@ def with_track_flag(df: DataFrame, terms: DataFrame | list[str],
     ``terms`` is a DataFrame with a ``term`` column, or a list already made
     by ``inline_terms`` (so a stream can read its watch list once).
     """
-    if isinstance(terms, list):
-        term_list = terms
-    else:
-        term_list = inline_terms(terms)
-        if term_list is None:
-            return _with_track_flag_by_join(df, terms, text_col)
+    term_list = terms if isinstance(terms, list) else inline_terms(terms)
     return df.withColumn(_TRACK_FLAG, F.coalesce(track_condition(F.col(text_col), term_list),
                                                  F.lit(False)))
 

@@ -16,6 +16,8 @@ from sabia.schemas import NOTICE, STATUS
 NOTICE_KINDS = ["delete", "limit", "scrub_geo", "warning", "disconnect"]
 KINDS = ["status", *NOTICE_KINDS, "unknown", "corrupt"]
 
+_MARK = "end of line"
+
 
 def message_kind(value: Column) -> Column:
     """Kind of one feed line.
@@ -25,8 +27,12 @@ def message_kind(value: Column) -> Column:
     present; else 'unknown' (other objects, arrays and scalars).
     """
     keys = F.json_object_keys(value)
-    valid = keys.isNotNull() | F.try_parse_json(value).isNotNull()
-    kind = F.when(~F.coalesce(valid, F.lit(False)), F.lit("corrupt")) \
+    # Spark's JSON functions stop after the first value. In an array whose next
+    # and last element is a mark, the line must be one whole value.
+    elements = F.variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_MARK}"]'))),
+                             "$", "array<string>")
+    whole = (F.size(elements) == 2) & (F.get(elements, F.lit(1)) == _MARK)
+    kind = F.when(~F.coalesce(whole, F.lit(False)), F.lit("corrupt")) \
         .when(F.coalesce(F.array_contains(keys, "created_at"), F.lit(False)), F.lit("status"))
     for name in NOTICE_KINDS:
         kind = kind.when(F.coalesce(F.array_contains(keys, name), F.lit(False)), F.lit(name))

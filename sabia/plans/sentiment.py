@@ -14,8 +14,7 @@ from sabia.operators.projections import compact_tweets as _compact
 from sabia.operators.sentiment import collected_posts, score_sentiment as _score
 from sabia.operators.sentiment import sentiment_words
 from sabia.sinks.files import write_time_partitioned
-from sabia.sources.lookups import (MAX_INLINE_ROWS, bounded_collect, stopword_set,
-                                   watchlist_terms)
+from sabia.sources.lookups import (stopword_set, watchlist_terms)
 from sabia.sources.tables import (read_affect_lexicon, read_polarity_lexicon,
                                   read_statuses, read_stopword_lines, read_watchlist_lines)
 
@@ -81,32 +80,11 @@ def tokenize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _text_query(spark, tables_dir, "tokens", lambda c: T.tokenize(T.clean_text(c)))
 
 
-def stopword_list(stopwords: DataFrame) -> list[str] | None:
-    """The stop list as a Python list when it is short enough to inline, else None."""
-    rows = bounded_collect(stopwords, MAX_INLINE_ROWS)
-    return None if rows is None else [r["word"] for r in rows]
-
-
 def with_filtered_tokens(df: DataFrame, tokens_col: str, stopwords: DataFrame,
                          out_col: str = "filtered") -> DataFrame:
-    """Add ``out_col``: the token array without stop words, order and repeats kept.
-
-    A bounded stop list is inlined into one array filter. A longer one is
-    applied with joins instead: tokens are exploded with their positions,
-    stop words removed by a broadcast-or-shuffle anti-join, and the rest
-    gathered back per row in position order (rows are checkpointed first so
-    both sides see the same row ids).
-    """
-    stops = stopword_list(stopwords)
-    if stops is not None:
-        return df.withColumn(out_col, T.remove_stopwords(F.col(tokens_col), stops))
-    rows = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
-    kept = rows.select("_rid", F.posexplode(tokens_col).alias("_pos", "_tok")) \
-        .join(stopwords.select(F.col("word").alias("_tok")).distinct(), "_tok", "left_anti") \
-        .groupBy("_rid").agg(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))).alias("_k"))
-    return rows.join(kept, "_rid", "left").withColumn(
-        out_col, F.coalesce(F.transform("_k", lambda x: x["_tok"]),
-                            F.array().cast("array<string>"))).drop("_rid", "_k")
+    """Add ``out_col``: the token array without stop words, order and repeats kept."""
+    stops = [r["word"] for r in stopwords.collect()]
+    return df.withColumn(out_col, T.remove_stopwords(F.col(tokens_col), stops))
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 # partition counts from runtime sizes and splits skewed shuffle partitions.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -41,9 +42,12 @@ def build_session(master: str | None = None, app_name: str = "sabia",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, the zone of every date the jobs read or write."""
+    """Pin the session settings that results depend on: UTC for every date, lenient JSON keys."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # An object that repeats a key is still JSON.
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

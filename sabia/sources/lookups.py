@@ -1,31 +1,14 @@
-"""Watch list and stop list loaders, and size checks for lookup tables.
+"""Watch list and stop list loaders.
 
-Lookup tables (lexicons, stop list, watch list, followed accounts) are fixed
-in size while the feed grows. Joins with them are broadcast only when
-Spark's size estimate is under the broadcast threshold; short lists (terms,
-stop words) are inlined into expressions only after a bounded row check,
-and past the bound the callers fall back to joins.
+Both lists are small configuration files, whatever the size of the feed, so
+the jobs write their words into expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup inlined into an expression (watch list terms, stop words).
-MAX_INLINE_ROWS = 10_000
-
-
-def bounded_collect(df: DataFrame, max_rows: int) -> list[Row] | None:
-    """The rows of a lookup when there are at most ``max_rows``, else None.
-
-    Only ``max_rows + 1`` rows are ever fetched, so an oversized table costs
-    no more than the bound.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
-
-
 def watchlist_terms(lines: DataFrame) -> DataFrame:
     """Tracked terms from the watch-list lines: ``pos int, term string``.
 

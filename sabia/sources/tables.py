@@ -27,23 +27,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it yields fewer partitions than cores.
-
-    Cleaning, folding and encoding are CPU-bound, and a file with a single
-    row group scans as a single task. Inputs with at least as many splits as
-    cores (any large table) are returned unchanged, so no shuffle is added at
-    scale. Filters and column pruning still reach the scan below the shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed posts as landed, one row per delivery (redeliveries included)."""
-    return spread(read_table(spark, tables_dir, "statuses"))
+    return read_table(spark, tables_dir, "statuses")
 
 
 def _stream_reader(spark: SparkSession, schema, path: str,
@@ -81,17 +67,15 @@ def read_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_raw_message_stream(spark: SparkSession, path: str,
-                            max_files_per_trigger: int | None = None,
-                            lateness: str = "1 hour") -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw feed lines as an unbounded stream of Parquet files, one row per ``seq``.
 
-    Copies of one line share ``seq`` and arrival time, so they are dropped
-    within a watermark on ``received_at``: the de-duplication state only
-    spans ``lateness`` of arrivals instead of every offset ever seen.
+    Every ``seq`` seen so far stays in the checkpointed state. There is no
+    watermark: it would also drop lines that arrive long after newer ones, as
+    in a backfill whose files are read out of order.
     """
     reader, location = _stream_reader(spark, RAW_MESSAGE, path, max_files_per_trigger)
-    return reader.parquet(location).withWatermark("received_at", lateness) \
-        .dropDuplicatesWithinWatermark(["seq"])
+    return reader.parquet(location).dropDuplicates(["seq"])
 
 
 def read_watchlist_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,7 +151,8 @@ class KeyOffsets:
         folder = f"{self.path}/batch_id={batch_id}"
         if batch_id < 0 or not path_exists(self.spark, folder):
             return None
-        return self.spark.read.parquet(folder).first()
+        # A crash while the entry was written leaves a folder without rows: no entry.
+        return self.spark.read.schema("first_key long, messages long").parquet(folder).first()
 
     def first_key(self, batch_id: int) -> int:
         mine = self._entry(batch_id)
@@ -163,7 +164,8 @@ class KeyOffsets:
         if not path_exists(self.spark, self.path):
             return 0
         # an older layout or a gap: fall back to the highest key recorded so far
-        stored = self.spark.read.parquet(self.path).where(F.col("batch_id") < batch_id)
+        stored = self.spark.read.schema("first_key long, messages long, batch_id long") \
+            .parquet(self.path).where(F.col("batch_id") < batch_id)
         nxt = stored.agg(F.max(F.col("first_key") + F.col("messages"))).first()[0]
         return int(nxt or 0)
 
@@ -349,7 +351,9 @@ def lexicon_refresh_collector(spark: SparkSession, tables_dir: str) -> DataFrame
                 trigger=AVAILABLE_NOW)])
     if not path_exists(spark, f"{work}/out"):
         return spark.createDataFrame([], COLLECTOR_SCHEMA)
-    return spark.read.parquet(f"{work}/out").select(*COLLECTOR_SCHEMA_COLUMNS)
+    # With nothing kept there are folders but no file to take a schema from.
+    return spark.read.schema(COLLECTOR_SCHEMA).parquet(f"{work}/out") \
+        .select(*COLLECTOR_SCHEMA_COLUMNS)
 
 
 COLLECTOR_SCHEMA_COLUMNS = [*SENTIMENT_COLUMNS, "dt", "hour", "batch_ms"]
@@ -363,7 +367,7 @@ def hashtag_publisher_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = "topic string, key string, value string"
     if not path_exists(spark, f"{work}/out"):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{work}/out").select("topic", "key", "value")
+    return spark.read.schema(schema).parquet(f"{work}/out")
 
 
 def dedup_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

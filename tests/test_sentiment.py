@@ -87,15 +87,14 @@ def test_track_filter_rules(spark):
     assert sorted(r.id for r in track_filter(posts, bare).collect()) == [1, 2]
 
 
-def test_track_filter_join_path_agrees(spark, small_dir):
-    from sabia.operators import filters
-
+def test_long_watch_lists_track_the_same_posts(spark, small_dir):
     statuses = spark.read.parquet(f"{small_dir}/statuses.parquet")
     terms = S.load_terms(spark, small_dir)
-    inline = sorted(r.id for r in track_filter(statuses, terms).select("id").collect())
-    joined = filters._with_track_flag_by_join(statuses, terms, "text") \
-        .where(F.col("_tracked")).select("id").collect()
-    assert inline == sorted(r.id for r in joined)
+    # invented terms that no post carries
+    more = spark.range(10_001).select(F.lit(0).alias("pos"),
+                                      F.concat(F.lit("zzterm"), "id").alias("term"))
+    ids = lambda t: sorted(r.id for r in track_filter(statuses, t).select("id").collect())
+    assert ids(terms.select("pos", "term").union(more)) == ids(terms)
 
 
 def test_follow_filter_emits_each_row_once(spark):
