@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from sabia.llm.common import saved, small_batches, small_side
 from sabia.operators.graph import smallest_reachable
 
-GROUPS = 32
+GROUPS = 64
 LEAF = 32  # points in a leaf of the tree
+STARS = 2  # texts that each text is first compared with
 BLOCK = 2000  # texts of one shingle that a task compares with as many others
 
 
@@ -214,8 +215,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     ``doc_id`` should repeat its text. Only ``doc_id`` and ``text`` are read.
 
     Texts with equal sets are compared as one. Then every text is verified
-    against the smallest id it shares a leading shingle with, which joins most
-    groups of copies in linear work; only texts still apart are compared
+    against the smallest ids it shares the most leading shingles with, which
+    joins most groups of copies in linear work; only texts still apart are compared
     through the tree. No link is lost.
     """
     small_batches(docs.sparkSession)
@@ -231,8 +232,12 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
                    .withColumn("least", F.min("id").over(by_shingle))
                    .withColumn("most", F.max("id").over(by_shingle))
                    .where("least < most").select("shingle", "id", "least"))
-    stars = shared.where("id > least").select(F.col("least").alias("a"), F.col("id").alias("b")) \
-        .distinct()
+    # The likeliest partners only: the tree finds every link that they leave out.
+    stars = saved(shared.where("id > least").groupBy("id", "least").agg(F.count("*").alias("n"))
+                  .withColumn("place", F.row_number().over(
+                      Window.partitionBy("id").orderBy(F.desc("n"), "least")))
+                  .where(F.col("place") <= STARS)
+                  .select(F.col("least").alias("a"), F.col("id").alias("b")))
     links = _verified(stars, docs, vectors, width, percent)
     found = saved(smallest_reachable(links))
     # What is still apart although it shares a shingle.
