@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sabia.llm.common import fold, saved, small_batches
+from sabia.llm.common import fold, small_batches, written
 
 ORDER = 5
 END = b"\n"
@@ -197,7 +197,7 @@ def text_scores(docs: DataFrame, max_grams: int = 600_000, max_common: int = 100
     small_batches(spark)
     rows = docs.select(F.col("doc_id").cast("long"), "text",
                        (fold(F.col("doc_id")) == 1).alias("held_out"))
-    counts = saved(rows.where("NOT held_out").select("text")
+    counts = written(rows.where("NOT held_out").select("text")
                    .mapInArrow(_count, "word binary, gram long, n long")
                    .groupBy("word", "gram").agg(F.sum("n").alias("n")))
     words = counts.where(F.col("word").isNotNull()).select("word", "n")
@@ -230,7 +230,7 @@ def text_scores(docs: DataFrame, max_grams: int = 600_000, max_common: int = 100
                      pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())))]],
                 ["doc_id", "held_out", "n_tokens", "n_known", "base_sum", "score", "rare"])
 
-    scored = saved(rows.select("doc_id", "text", "held_out").mapInArrow(score, SCORED)
+    scored = written(rows.select("doc_id", "text", "held_out").mapInArrow(score, SCORED)
                    .withColumn("row", F.monotonically_increasing_id()))
     looked_up = scored.select("row", F.explode("rare").alias("word")) \
         .groupBy("row", "word").agg(F.count("*").alias("times")) \
