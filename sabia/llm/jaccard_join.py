@@ -24,6 +24,7 @@ from sabia.llm.common import saved, small_batches, small_side
 from sabia.operators.graph import smallest_reachable
 
 GROUPS = 64
+FINE_GROUPS = 1024  # for the second look at a pair, as 64 counts of two long texts are alike
 LEAF = 32  # points in a leaf of the tree
 STARS = 2  # texts that each text is first compared with
 BLOCK = 2000  # texts of one shingle that a task compares with as many others
@@ -48,6 +49,11 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(total.view(np.int64))
 
 
+def group_counts(codes: np.ndarray, groups: int = GROUPS) -> bytes:
+    """The point of a shingle set: how many of its shingles are in each group."""
+    return np.bincount(codes & (groups - 1), minlength=groups).astype(np.int32).tobytes()
+
+
 def needed_overlap(a, b, percent: int):
     """Shingles that sets of ``a`` and ``b`` must share for a similarity of ``percent``."""
     return -(-(percent * (a + b)) // (100 + percent))
@@ -118,8 +124,7 @@ def _points(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) ->
                 late = np.isin(codes, frequent, assume_unique=True)
                 digest = np.bitwise_xor.reduce(codes * np.int64(0x5851F42D4C957F2D) ^ (codes >> 17)) \
                     if n else 0
-                counts = np.bincount((codes & (GROUPS - 1)), minlength=GROUPS).astype(np.int32)
-                out.append((n, int(digest), counts.tobytes(),
+                out.append((n, int(digest), group_counts(codes),
                             np.concatenate([codes[~late], codes[late]])[:first].tolist()))
             columns = list(zip(*out)) if out else [[]] * 4
             yield pa.RecordBatch.from_arrays([batch.column(0), *[
@@ -137,7 +142,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, vectors: DataFrame, width: int,
     def possible(a: pd.Series, b: pd.Series) -> pd.Series:
         if not len(a):
             return pd.Series([], dtype=bool)
-        x, y = (np.frombuffer(b"".join(c), np.int32).reshape(-1, GROUPS) for c in (a, b))
+        x, y = (np.frombuffer(b"".join(c), np.int32).reshape(len(c), -1) for c in (a, b))
         return pd.Series(np.minimum(x, y).sum(1) >= needed_overlap(x.sum(1), y.sum(1), percent))
 
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -146,12 +151,25 @@ def _verified(pairs: DataFrame, docs: DataFrame, vectors: DataFrame, width: int,
             return len(np.intersect1d(x, y, True)) >= needed_overlap(len(x), len(y), percent)
         return pd.Series([shared(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    near = saved(pairs.join(vectors.toDF("a", "counts_a"), "a").join(vectors.toDF("b", "counts_b"), "b")
-                 .where(F.pandas_udf(possible, "boolean")("counts_a", "counts_b"))
-                 .select("a", "b"))
+    def near_by(pairs: DataFrame, points: DataFrame) -> DataFrame:
+        return saved(pairs.join(points.toDF("a", "counts_a"), "a")
+                     .join(points.toDF("b", "counts_b"), "b")
+                     .where(F.pandas_udf(possible, "boolean")("counts_a", "counts_b"))
+                     .select("a", "b"))
+
+    def fine(sets: pd.Series) -> pd.Series:
+        return pd.Series([group_counts(np.frombuffer(s, np.int64), FINE_GROUPS) for s in sets],
+                         dtype=object)
+
+    near = near_by(pairs, vectors)
     ids = small_side(saved(near.select("a").union(near.select("b")).distinct().toDF("doc_id")))
     sets = saved(_sets(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), width))
-    return saved(near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    # Whole sets are long, so only pairs that pass the finer counts bring theirs together.
+    near = small_side(near_by(small_side(near), sets.select(
+        "id", F.pandas_udf(fine, "binary")("shingles"))))
+    others = small_side(saved(near.select("b").distinct()))
+    return saved(near.join(sets.toDF("a", "set_a"), "a")
+                 .join(sets.toDF("b", "set_b").join(others, "b", "left_semi"), "b")
                  .where(F.pandas_udf(similar, "boolean")("set_a", "set_b")).select("a", "b"))
 
 
