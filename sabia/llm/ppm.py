@@ -5,6 +5,9 @@ corpus. The contexts form a trie; in each, seen bytes share the probability by
 count, and an escape probability (as many escapes as distinct bytes seen) is
 spread over the unseen bytes by the next shorter context, from which the bytes
 already seen are excluded. A document's score adds up the log-probabilities of its bytes.
+
+Tasks hold the frequent contexts. Bytes after other contexts are looked up in
+the counts of the whole corpus, so every context counts, however large the trie.
 """
 
 from __future__ import annotations
@@ -14,13 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sabia.llm.common import fold, small_batches, written
 
 ORDER = 5
 END = b"\n"
+# Contexts of up to so many bytes are few enough for every task to hold them all.
+SHORT = 2
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -96,7 +101,7 @@ class ByteModel:
         rest = 256 - len(used)
         uniform = np.full(width, 1 / 256, np.float32)
         uniform[-1] = max(rest, 1) / 256
-        self.steps, self.logs = [], []
+        self.steps, self.logs, self.keys = [], [], []
         shorter, shorter_keys = uniform[None, :], np.zeros(1, np.uint64)
         for k, (codes, n) in enumerate(grams):
             codes = codes.astype(np.uint64)
@@ -124,6 +129,7 @@ class ByteModel:
                 self.steps.append(step)
             table = np.vstack([uniform[None, :], probs])
             self.logs.append(np.log10(np.maximum(table, 1e-30, out=table), out=table))
+            self.keys.append(keys)
             shorter, shorter_keys, shorter_rows = probs, keys, keys
         # A byte of the last class is one of those never seen.
         for table in self.logs:
@@ -154,28 +160,118 @@ class ByteModel:
                 break
         return total
 
+    def score_known(self, data: bytes) -> tuple[float, np.ndarray]:
+        """log10 probability of the bytes after contexts of full length in the trie; the other grams."""
+        symbols = self.classes[np.frombuffer(END * self.order + data, np.uint8)]
+        node = np.ones(len(data), np.int32)
+        for back in range(self.order):
+            node = self.steps[back][node, symbols[back:back + len(data)]]
+        found = node > 0
+        return (float(self.logs[-1][node[found], symbols[self.order:][found]].sum(dtype=np.float64)),
+                gram_codes(data, self.order)[~found])
+
+    def gram_logs(self, codes: np.ndarray) -> np.ndarray:
+        """log10 probability of each gram's last byte, by the longest of its contexts there is."""
+        out, open_ = np.zeros(len(codes)), np.arange(len(codes))
+        last = self.classes[(codes & np.uint64(255)).astype(np.int64)]
+        for k in range(self.order, -1, -1):
+            if not len(self.keys[k]):
+                continue
+            contexts = codes[open_] >> np.uint64(8) & np.uint64((1 << 8 * k) - 1)
+            at = np.minimum(np.searchsorted(self.keys[k], contexts), len(self.keys[k]) - 1)
+            found = self.keys[k][at] == contexts
+            out[open_[found]] = self.logs[k][at[found] + 1, last[open_[found]]]
+            open_ = open_[~found]
+        return out
+
+
+def _context(k: int) -> Column:
+    """The last ``k`` bytes before a gram's last byte."""
+    return F.shiftright("gram", 8).bitwiseAND((1 << 8 * k) - 1)
+
 
-def _kept_grams(grams: DataFrame, max_grams: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each order the most frequent grams, at most ``max_grams``.
+def _with_levels(counts: DataFrame) -> DataFrame:
+    """Summed counts; ``level_k`` grows with the count of the gram's context of ``k`` bytes."""
+    keys = ["word", "tail"]
+    summed = counts.withColumn("tail", _context(SHORT + 1)).repartition(*keys) \
+        .groupBy(*keys, "gram").agg(F.sum("n").alias("n"))
+    return summed.withColumns({
+        f"level_{k}": F.floor(8 * F.log2(F.sum("n").over(Window.partitionBy(*keys, _context(k)))))
+        .cast("int") for k in range(SHORT + 1, ORDER + 1)})
 
-    They are cut at a count that never falls with the order, so a kept gram's
-    shorter endings, which are at least as frequent, are kept too.
+
+def _kept_grams(grams: DataFrame, max_grams: int
+                ) -> tuple[list[tuple[np.ndarray, np.ndarray]], bool]:
+    """For each order the grams of the most frequent contexts, and whether these are all.
+
+    A context is kept with every byte that follows it. Those of more than ``SHORT``
+    bytes have at most ``max_grams`` grams for each order. They are cut at a level that
+    never falls with the order, so the shorter parts of a kept context, which are at
+    least as frequent, are kept too.
     """
-    kept, least = [], 1
-    for k in range(ORDER + 1):
-        mask = (1 << 8 * (k + 1)) - 1
-        table = grams.groupBy(F.col("gram").bitwiseAND(mask).alias("gram")) \
-            .agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        top = table.orderBy(F.desc("n")).limit(max_grams + 1).toArrow()
-        n = top["n"].to_numpy()
-        if len(n) > max_grams:
-            least = int(n[-1]) + 1
-        kept.append((top["gram"].to_numpy()[n >= least], n[n >= least]))
-    return kept
+    short = grams.groupBy(F.col("gram").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("gram")) \
+        .agg(F.sum("n").alias("n")).toArrow()
+    codes, n = short["gram"].to_numpy(), short["n"].to_numpy()
+    kept = [_merged(codes & ((1 << 8 * (k + 1)) - 1), n) for k in range(SHORT + 1)]
+    least, whole = 0, True
+    for k in range(SHORT + 1, ORDER + 1):
+        level = F.col(f"level_{k}").alias("level")
+        table = grams.select("gram", "n", level) if k == ORDER else \
+            grams.groupBy(F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram"), level) \
+            .agg(F.sum("n").alias("n"))
+        room = max_grams
+        for at, size in sorted(table.groupBy("level").count().collect(), reverse=True):
+            room -= size
+            if room < 0:
+                least = max(least, at + 1)
+            whole = whole and at >= least
+        top = table.where(F.col("level") >= least).select("gram", "n").toArrow()
+        kept.append((top["gram"].to_numpy(), top["n"].to_numpy()))
+    return kept, whole
+
+
+def _gram_logs(asked: DataFrame, grams: DataFrame, short: list[tuple[np.ndarray, np.ndarray]],
+               chunk: int = 200_000) -> DataFrame:
+    """``gram, log``: the log10 probability of the last byte of every gram in ``asked``.
+
+    Contexts that end in the same bytes, and so build on each other, meet in one task.
+    ``short`` has the grams of contexts of up to ``SHORT`` bytes.
+    """
+    def answer(rows: pa.Table) -> pa.RecordBatch:
+        codes, n = rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+        wanted, codes, n = codes[n == 0], codes[n > 0], n[n > 0]
+        longer = []
+        for k in range(SHORT + 1, ORDER + 1):
+            mask = np.uint64((1 << 8 * k) - 1)
+            used = np.isin(codes >> np.uint64(8) & mask, wanted >> np.uint64(8) & mask)
+            codes, n = codes[used], n[used]
+            longer.append(_merged(codes & np.uint64((1 << 8 * (k + 1)) - 1), n))
+        logs = ByteModel([*short, *longer]).gram_logs(wanted) if len(wanted) else np.zeros(0)
+        return pa.RecordBatch.from_arrays([pa.array(wanted.astype(np.int64)), pa.array(logs)],
+                                          ["gram", "log"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) < chunk:
+                continue
+            rows = pa.Table.from_batches(held)
+            tails = rows["tail"].to_numpy()
+            cut = int(np.searchsorted(tails, tails[-1]))  # the last tail may go on
+            if cut:
+                yield answer(rows.slice(0, cut))
+                held = rows.slice(cut).to_batches()
+        if held:
+            yield answer(pa.Table.from_batches(held))
+
+    return asked.select("gram", F.lit(0).cast("long").alias("n")) \
+        .unionByName(grams.select("gram", "n")).withColumn("tail", _context(SHORT + 1)) \
+        .repartition("tail").sortWithinPartitions("tail").mapInArrow(look_up, "gram long, log double")
 
 
 SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_sum double, "
-          "score double, rare array<binary>")
+          "score double, rare array<binary>, grams array<long>, times array<long>")
 
 
 def text_scores(docs: DataFrame, max_grams: int = 600_000, max_common: int = 100_000) -> DataFrame:
@@ -189,9 +285,9 @@ def text_scores(docs: DataFrame, max_grams: int = 600_000, max_common: int = 100
     Repeated rows are scored each, and must agree on their text to share a
     ``doc_id``. Without training rows every byte is equally likely.
 
-    ``max_grams`` bounds each order of the trie that tasks hold. Counts of the ``max_common``
-    most frequent words are sent to the tasks; rarer words are looked up by a join. Neither loses
-    a word or a byte.
+    ``max_grams`` bounds each order of the trie that tasks hold, and ``max_common`` the words
+    whose counts they hold. These are the most frequent ones; rarer contexts and words are looked
+    up by a join, so neither number changes a score.
     """
     spark = docs.sparkSession
     small_batches(spark)
@@ -199,12 +295,15 @@ def text_scores(docs: DataFrame, max_grams: int = 600_000, max_common: int = 100
                        (fold(F.col("doc_id")) == 1).alias("held_out"))
     counts = written(rows.where("NOT held_out").select("text")
                    .mapInArrow(_count, "word binary, gram long, n long")
-                   .groupBy("word", "gram").agg(F.sum("n").alias("n")))
+                   .transform(_with_levels))
     words = counts.where(F.col("word").isNotNull()).select("word", "n")
     total = words.agg(F.sum("n"), F.count("*")).first()
     train_tokens, distinct = total[0] or 0, total[1]
+    grams = counts.where(F.col("gram").isNotNull())
+    kept, whole = _kept_grams(grams, max_grams)
+    short = kept[:SHORT + 1]
     model = spark.sparkContext.broadcast((
-        vars(ByteModel(_kept_grams(counts.where(F.col("gram").isNotNull()), max_grams))),
+        vars(ByteModel(kept)),
         dict(zip(*(column.to_pylist() for column in words.orderBy(F.desc("n"), "word")
                    .limit(max_common).toArrow().columns)))))
     spread = train_tokens + 0.5 * (distinct + 1)
@@ -220,15 +319,19 @@ def text_scores(docs: DataFrame, max_grams: int = 600_000, max_common: int = 100
                 known = [logs[w] for w in found if w in logs]
                 end = logs.get(b"")
                 rare = [w for w in found if w not in logs]
+                data = b" ".join(found) + END
+                score, far = (byte_model.score(data), ()) if whole else byte_model.score_known(data)
                 out.append((len(found) + 1, len(known) + (end is not None),
                             sum(known) + (float(np.log10(0.5 / spread)) if end is None else end),
-                            byte_model.score(b" ".join(found) + END), rare))
-            columns = list(zip(*out)) if out else [[]] * 5
+                            score, rare, *np.unique(np.array(far, np.int64), return_counts=True)))
+            columns = list(zip(*out)) if out else [[]] * 7
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2),
                  *[pa.array(c, t) for c, t in zip(columns, (
-                     pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())))]],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base_sum", "score", "rare"])
+                     pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()),
+                     pa.list_(pa.int64()), pa.list_(pa.int64())))]],
+                ["doc_id", "held_out", "n_tokens", "n_known", "base_sum", "score", "rare", "grams",
+                 "times"])
 
     scored = written(rows.select("doc_id", "text", "held_out").mapInArrow(score, SCORED)
                    .withColumn("row", F.monotonically_increasing_id()))
@@ -239,7 +342,14 @@ def text_scores(docs: DataFrame, max_grams: int = 600_000, max_common: int = 100
             F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
             F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / spread))
             .alias("rare_sum"))
-    return scored.join(looked_up, "row", "left").select(
+    result = scored.join(looked_up, "row", "left")
+    if not whole:
+        far = scored.select("row", F.inline(F.arrays_zip("grams", "times")).alias("gram", "times"))
+        logs = _gram_logs(far.select("gram").distinct(), grams, short)
+        result = result.join(far.join(logs, "gram").groupBy("row").agg(
+            F.sum(F.col("times") * F.col("log")).alias("far_sum")), "row", "left") \
+            .withColumn("score", F.col("score") + F.coalesce("far_sum", F.lit(0.0)))
+    return result.select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),

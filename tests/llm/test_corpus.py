@@ -174,6 +174,15 @@ def test_byte_model_is_a_distribution_and_base_score_is_exact(odd, none):
     assert ppm.text_scores(none).count() == 0
 
 
+def test_rare_contexts_count_however_few_the_tasks_hold(odd):
+    def scores(**bounds):
+        return {r.doc_id: r.score for r in ppm.text_scores(odd, **bounds).collect()}
+
+    whole = scores()
+    for max_grams in (0, 50, 1000):
+        assert scores(max_grams=max_grams) == pytest.approx(whole, rel=1e-6)
+
+
 def test_toxicity_catches_misspellings_and_spares_quotation():
     matcher = toxicity.Matcher(["blortface", "grunk*"], frozenset({"blortfac"}))  # made-up insults
     for word, hit in {"blortface": 0, "blrtface": 1, "blortfacee": 1, "blorxface": 1, "lortface": 1,
