@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import bisect
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from sabia.llm.common import fold, saved, small_batches
 
-WORD = re.compile(r"[^\W\d_]+")
+# Vowel signs and accents that stand as characters of their own belong to the word.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x20000)) if unicodedata.category(c)[0] == "M")
+WORD = re.compile(rf"[^\W\d_]+(?:[{_MARKS}]+[^\W\d_]*)*")
 SWITCH_PRICE = 12.0  # in natural log units
 UNKNOWN = "und"
 
@@ -107,15 +110,12 @@ class Labeller:
         self.rows = {group: i for i, group in enumerate(model["groups"])}
         self.groups = np.vstack([*model["groups"].values(), model["unseen"]])
         self.places: dict[str, int] = {}
-        self.table = np.zeros((1, len(model["langs"])))
+        self.table = np.zeros((0, len(model["langs"])))
 
-    def learn(self, tokens: list[str]) -> None:
-        """Score the words of tokens that aren't in the table yet; row 0 is for no letters."""
-        lettered = [(token, word[0]) for token in tokens if (word := WORD.search(token))]
-        self.places.update(dict.fromkeys(tokens, 0))
-        if not lettered:
+    def learn(self, words: list[str]) -> None:
+        """Score words that aren't in the table yet."""
+        if not words:
             return
-        tokens, words = zip(*lettered)
         rows, unseen = self.rows, len(self.rows)
         groups = [letter_groups(word) for word in words]
         found = self.groups[[rows.get(g, unseen) for each in groups for g in each]]
@@ -127,7 +127,7 @@ class Labeller:
                 own = [i for i, word in enumerate(words) if script_of(word[0]) == script]
                 scores[np.ix_(own, ~fits)] = scores[own].max(1, keepdims=True) - 30
         first = len(self.table)
-        self.places.update(zip(tokens, range(first, first + len(words))))
+        self.places.update(zip(words, range(first, first + len(words))))
         self.table = np.vstack([self.table, scores])
 
     def path(self, scores: np.ndarray) -> np.ndarray:
@@ -152,23 +152,28 @@ class Labeller:
     def spans(self, texts: list[str | None]) -> Iterator[list[tuple[int, int, str]]]:
         """For each text ``(start, end, language)`` of each stretch, in characters."""
         langs = self.model["langs"]
-        tokens = [text.lower().split() if text and langs else [] for text in texts]
-        new = set().union(*tokens) - self.places.keys()
+        words = [WORD.findall(text.lower()) if text and langs else [] for text in texts]
+        new = set().union(*words) - self.places.keys()
         if len(self.places) + len(new) > 1_000_000:
-            self.places, self.table = {}, self.table[:1]
-            new = set().union(*tokens)
+            self.places, self.table = {}, self.table[:0]
+            new = set().union(*words)
         self.learn(sorted(new))
-        for text, found in zip(texts, tokens):
-            rows = np.array([self.places[token] for token in found], np.int64)
-            if not rows.any():
+        for text, found in zip(texts, words):
+            if not found:
                 yield []
                 continue
-            path = self.path(self.table[rows])
+            path = self.path(self.table[[self.places[word] for word in found]])
             changes = (np.flatnonzero(np.diff(path)) + 1).tolist()
-            places = [m.start() for m in re.finditer(r"\S+", text)] if changes else []
-            bounds = [0, *[places[i] for i in changes], len(text)]
+            bounds = [0, *self.starts(text, changes), len(text)]
             yield [(a, b, langs[path[i]]) for a, b, i in zip(bounds, bounds[1:], [0, *changes])]
 
+    @staticmethod
+    def starts(text: str, numbers: list[int]) -> list[int]:
+        """Where the words with these numbers start, with the signs between them and a space before."""
+        places = [m.span() for m in WORD.finditer(text)] if numbers else []
+        signs = [re.search(r"\s(\S*)$", text[places[i - 1][1]:places[i][0]]) for i in numbers]
+        return [places[i][0] - (len(sign[1]) if sign else 0) for i, sign in zip(numbers, signs)]
+
 
 LABELLED = "lang string, score double, starts array<int>, ends array<int>, langs array<string>"
 

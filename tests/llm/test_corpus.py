@@ -230,3 +230,22 @@ def test_languages_of_mixed_text(spark, none):
                                       "doc_id long, text string, lang string")
     assert {r.lang_pred for r in language.document_languages(odd_texts).collect()} == {"und"}
     assert language.document_languages(none).count() == 0
+
+
+def test_languages_of_every_run_of_letters(spark):
+    # Invented languages; the third writes vowels as marks, and differs from the fourth only in these.
+    words = {"xa": ["bala", "mabala", "lamba"], "xb": ["tusik", "kisut", "sukit"],
+             "xc": ["कि", "मि", "लि"], "xd": ["कु", "मु", "लु"]}
+    draw = random.Random(3)
+    rows = [(i, " ".join(draw.choices(words[lang], k=30)), lang)
+            for i, lang in enumerate(list(words) * 50)]
+    model = language.learn_languages(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    unspaced = "，".join(words["xa"] * 3 + words["xb"] * 4)
+    marked = [" ".join(words[lang] * 5) for lang in ("xc", "xd")]
+    quoted = " ".join(words["xa"] * 3) + ' "' + " ".join(words["xb"] * 3)
+    found = list(language.Labeller(model).spans([unspaced, *marked, quoted]))
+    cut, quote = unspaced.index("tusik"), quoted.index('"')
+    assert found == [[(0, cut, "xa"), (cut, len(unspaced), "xb")],
+                     [(0, len(marked[0]), "xc")], [(0, len(marked[1]), "xd")],
+                     [(0, quote, "xa"), (quote, len(quoted), "xb")]]
