@@ -134,8 +134,10 @@ class Labeller:
         """The best language (its number) for every word."""
         main = int(scores.sum(0).argmax())
         gain = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, [main]], 0)])
-        # If no stretch gains more in another language than one switch costs, none is worth it.
-        if (gain - np.minimum.accumulate(gain, 0)).max() <= self.price:
+        # A path has one switch more than it has stretches between its first and its last. If no
+        # stretch gains more than a switch costs, nor the first and the last together, none is worth it.
+        if (gain - np.minimum.accumulate(gain, 0)).max() <= self.price \
+                and gain.max() + (gain[-1] - gain.min(0)).max() <= self.price:
             return np.full(len(scores), main)
         rows, price = scores.tolist(), self.price
         best, back = rows[0], []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -249,3 +250,16 @@ def test_languages_of_every_run_of_letters(spark):
     assert found == [[(0, cut, "xa"), (cut, len(unspaced), "xb")],
                      [(0, len(marked[0]), "xc")], [(0, len(marked[1]), "xd")],
                      [(0, quote, "xa"), (quote, len(quoted), "xb")]]
+
+
+def test_best_path_may_avoid_the_language_of_the_best_total():
+    model = {"langs": ["xa", "xb", "xc"], "groups": {}, "unseen": language.np.zeros(3)}
+    labeller = language.Labeller(model, price=12.0)
+    scores = language.np.array([[0.0, -3.0, -1.0]] * 8 + [[-3.0, 0.0, -1.0]] * 8)
+    assert labeller.path(scores).tolist() == [0] * 8 + [1] * 8
+    draw = language.np.random.default_rng(5)
+    for _ in range(200):
+        scores = draw.normal(0, 4, (5, 3))
+        value = {path: scores[range(5), path].sum() - 12 * sum(a != b for a, b in zip(path, path[1:]))
+                 for path in itertools.product(range(3), repeat=5)}
+        assert value[tuple(labeller.path(scores).tolist())] == pytest.approx(max(value.values()))
