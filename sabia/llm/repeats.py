@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sabia.llm.common import small_batches
+from sabia.llm.common import saved, small_batches, small_side, written
 
 RUN = 64
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
@@ -104,108 +104,130 @@ def _rank_by_run(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _surroundings(docs: DataFrame, length: int) -> DataFrame:
-    """For each place all bytes that a string of ``length`` around its run can hold."""
+    """For each place all bytes that a string of ``length`` around its run can hold.
+
+    ``lead`` of these stand before the run; ``around`` is the same for the same surroundings.
+    """
     before = length - RUN
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, places, codes, starts, parts = [], [], [], [], []
+            ids, places, codes, leads, parts = [], [], [], [], []
             for doc_id, text, found in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode("utf-8", "replace")
                 for one in found:
                     place = one["place"]
-                    start = max(0, place - before)
+                    lead = min(place, before)
                     ids.append(doc_id)
                     places.append(place)
                     codes.append(one["code"])
-                    starts.append(start)
-                    parts.append(data[start:place + length])
+                    leads.append(lead)
+                    parts.append(data[place - lead:place + length])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(codes, pa.int64()),
-                 pa.array(starts, pa.int32()), pa.array(parts, pa.binary())],
-                ["doc_id", "place", "code", "start", "part"])
+                 pa.array(leads, pa.int32()), pa.array(parts, pa.binary())],
+                ["doc_id", "place", "code", "lead", "part"])
 
-    return docs.mapInArrow(cut, "doc_id long, place int, code long, start int, part binary")
+    return docs.mapInArrow(cut, "doc_id long, place int, code long, lead int, part binary") \
+        .withColumn("around", F.xxhash64("code", "lead", "part"))
 
 
-def _string_keys(places, starts, codes, parts: list[bytes], length: int, powers) -> np.ndarray:
-    """A key for the string at every offset around each sample; 0 where it leaves the text.
+def _string_keys(rows: pa.Table | pa.RecordBatch, length: int, powers) -> np.ndarray:
+    """A key for the string at every offset in each of the surroundings; 0 where it leaves the text.
 
     Copies of a string have the same sample at the same offset, so equal keys
     stand for different places.
     """
     before = length - RUN
     # Bytes are aligned at the sample; what lies outside the text is blank.
-    left = before - (places - starts)
+    left, parts = before - rows["lead"].to_numpy().astype(np.int64), rows["part"].to_pylist()
     grid = np.frombuffer(b"".join(
         b"\0" * x + part + b"\0" * (before + length - x - len(part))
         for x, part in zip(left.tolist(), parts)), np.uint8).reshape(len(parts), before + length)
     offsets = np.arange(before + 1)
     keys = run_hashes(grid, length, powers) ^ _mixed(
-        codes.view(np.uint64)[:, None] + offsets.astype(np.uint64) * np.uint64(_BASE))
+        rows["code"].to_numpy().view(np.uint64)[:, None] + offsets.astype(np.uint64) * np.uint64(_BASE))
     ends = left + np.array([len(part) for part in parts])
     keys[(offsets < left[:, None]) | (offsets + length > ends[:, None])] = 0
     return keys
 
 
-def _repeated_starts(rows: pa.Table, length: int, powers, chunk: int = 5000
-                     ) -> tuple[np.ndarray, ...]:
-    """``doc_id, first, last`` of the runs of starts of repeated strings. Holds whole codes."""
-    ids, places, codes, starts = (rows[c].to_numpy().astype(np.int64)
-                                  for c in ("doc_id", "place", "code", "start"))
-    parts = rows["part"].to_pylist()
-    # Samples with the same surroundings are worked out once, and are repeated throughout.
-    around = np.array([hash(x) for x in zip(codes.tolist(), (places - starts).tolist(), parts)])
-    _, one, which, times = np.unique(around, return_index=True, return_inverse=True,
-                                     return_counts=True)
-    keys = np.concatenate([_string_keys(places[i], starts[i], codes[i], [parts[j] for j in i],
-                                        length, powers)
-                           for i in np.split(one, range(chunk, len(one), chunk))])
+def _repeated_starts(rows: pa.Table, length: int, powers, chunk: int = 5000) -> pa.RecordBatch:
+    """``around, first, last`` of the runs of offsets of repeated strings. Takes whole codes."""
+    keys = np.concatenate([_string_keys(rows.slice(i, chunk), length, powers)
+                           for i in range(0, len(rows), chunk)])
     ordered = np.sort(keys, axis=None)
     repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    twice = np.zeros((len(one), keys.shape[1] + 2), np.int8)
-    twice[:, 1:-1] = (np.isin(keys, repeated) | (times > 1)[:, None]) & (keys != 0)
+    twice = np.zeros((len(keys), keys.shape[1] + 2), np.int8)
+    twice[:, 1:-1] = (np.isin(keys, repeated) | (rows["times"].to_numpy() > 1)[:, None]) & (keys != 0)
     row, first = np.nonzero(np.diff(twice, axis=1) == 1)
     _, last = np.nonzero(np.diff(twice, axis=1) == -1)
-    # Give each sample the runs of its surroundings.
-    runs = np.bincount(row, minlength=len(one))
-    begin = np.concatenate([[0], np.cumsum(runs)[:-1]])
-    sample = np.repeat(np.arange(len(which)), runs[which])
-    nth = np.arange(len(sample)) - np.repeat(np.cumsum(runs[which]) - runs[which], runs[which])
-    run = begin[which][sample] + nth
-    base = places[sample] - (length - RUN)
-    return ids[sample], base + first[run], base + last[run] - 1
-
-
-def _rank_by_string(parts: DataFrame, length: int) -> DataFrame:
-    """``doc_id, first, last``: stretches of starts of strings that occur more than once."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(rows["around"].to_numpy()[row]), pa.array(first), pa.array(last - 1)],
+        ["around", "first", "last"])
+
+
+def _rank_in_tasks(distinct: DataFrame, length: int) -> DataFrame:
+    """``around, first, last`` for codes whose surroundings a task can hold."""
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _powers(_BASE, 2 * length), _powers(_INVERSE, 2 * length)
         held: list[pa.RecordBatch] = []
-
-        def result(rows: pa.Table) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c.astype(np.int64)) for c in _repeated_starts(rows, length, powers)],
-                ["doc_id", "first", "last"])
-
         for batch in batches:
             if not batch.num_rows:
                 continue
             held.append(batch)
-            codes = batch.column(2).to_numpy()
+            codes = batch["code"].to_numpy()
             cut = int(np.searchsorted(codes, codes[-1]))  # the last code may go on
             if cut:
                 held[-1] = batch.slice(0, cut)
-                yield result(pa.Table.from_batches(held))
+                yield _repeated_starts(pa.Table.from_batches(held), length, powers)
                 held = [batch.slice(cut)]
         if held:
-            yield result(pa.Table.from_batches(held))
+            yield _repeated_starts(pa.Table.from_batches(held), length, powers)
 
-    return parts.repartition("code").sortWithinPartitions("code") \
-        .mapInArrow(decide, "doc_id long, first long, last long")
+    return distinct.repartition("code").sortWithinPartitions("code") \
+        .mapInArrow(decide, "around long, first long, last long")
 
 
-def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def _rank_by_key(distinct: DataFrame, length: int) -> DataFrame:
+    """``around, first, last`` for codes with any number of surroundings: Spark counts the strings."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = _powers(_BASE, 2 * length), _powers(_INVERSE, 2 * length)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = _string_keys(batch, length, powers)
+            row, offset = np.nonzero(keys)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[row, offset].view(np.int64)), pa.array(batch["around"].to_numpy()[row]),
+                 pa.array(offset), pa.array(batch["times"].to_numpy()[row])],
+                ["key", "around", "offset", "times"])
+
+    strings = distinct.mapInArrow(spell, "key long, around long, offset long, times long")
+    repeated = strings.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1").select("key")
+    nth = F.row_number().over(Window.partitionBy("around").orderBy("offset"))
+    return strings.join(repeated, "key").select("around", "offset", (F.col("offset") - nth).alias("run")) \
+        .groupBy("around", "run").agg(F.min("offset").alias("first"), F.max("offset").alias("last")) \
+        .drop("run")
+
+
+def _rank_by_string(docs: DataFrame, length: int, max_held: int) -> DataFrame:
+    """``doc_id, first, last``: stretches of starts of strings that occur more than once.
+
+    The same surroundings are worked out once, however often they occur.
+    """
+    parts = _surroundings(docs, length)
+    distinct = written(parts.groupBy("code", "lead", "part", "around").agg(F.count("*").alias("times")))
+    many = small_side(saved(distinct.groupBy("code").count().where(F.col("count") > max_held)
+                            .select("code")))
+    runs = _rank_in_tasks(distinct.join(many, "code", "left_anti"), length) \
+        .unionByName(_rank_by_key(distinct.join(many, "code", "left_semi"), length))
+    base = F.col("place") - (length - RUN)
+    return parts.select("doc_id", "place", "around").join(runs, "around") \
+        .select("doc_id", (base + F.col("first")).alias("first"), (base + F.col("last")).alias("last"))
+
+
+def without_repeats(docs: DataFrame, length: int = 200, max_held: int = 5000) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row of ``docs``.
 
     Every byte covered by a string of ``length`` bytes that also starts anywhere
@@ -214,11 +236,14 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     character in two. Null texts are empty. ``doc_id`` must be unique: rows
     that repeat it are taken for one text at a time, and share their cuts.
     Only ``doc_id`` and ``text`` are read.
+
+    Tasks hold up to ``max_held`` different surroundings of one 64-byte run; strings around
+    runs with more are counted by Spark, with the same result.
     """
     small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = _surroundings(texts.join(_rank_by_run(texts, length), "doc_id"), length)
-    cuts = _rank_by_string(parts, length).groupBy("doc_id") \
+    places = written(_rank_by_run(texts, length))
+    cuts = _rank_by_string(texts.join(places, "doc_id"), length, max_held).groupBy("doc_id") \
         .agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,6 +102,22 @@ def test_repeats_match_every_string(odd, none):
     assert repeats.without_repeats(none).count() == 0
 
 
+def test_repeats_of_a_run_with_many_surroundings(spark):
+    # One passage in ever new surroundings, some of which are copied whole or in part.
+    passage = prose(20, 70)
+    rows = [(i, prose(40, 100 + i % 50) + " " + passage + " " + prose(40, 200 + i % 30))
+            for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held, counted = ({r.doc_id: r for r in repeats.without_repeats(docs, max_held=n).collect()}
+                     for n in (5000, 0))
+    assert held == counted
+    strings = Counter(text[i:i + 200] for _, text in rows for i in range(len(text) - 199))
+    for i, text in rows:
+        gone = {k for j in range(len(text) - 199) if strings[text[j:j + 200]] > 1
+                for k in range(j, j + 200)}
+        assert counted[i].kept == "".join(c for k, c in enumerate(text) if k not in gone).encode()
+
+
 def test_contained_items(spark, odd, none):
     items = spark.createDataFrame([(1, prose(120, 1).upper()), (2, prose(30, 55)), (3, None),
                                    (4, "one two"), (4, "one two")], "item_id long, text string")
