@@ -247,6 +247,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     by_shingle = Window.partitionBy("shingle")
     shared = saved(points.select("id", "first").join(single, "id", "left_semi")
                    .select("id", F.explode("first").alias("shingle"))
+                   # A repeated row would cancel itself out of the sets of texts below.
+                   .repartition("shingle").dropDuplicates(["shingle", "id"])
                    .withColumn("least", F.min("id").over(by_shingle))
                    .withColumn("most", F.max("id").over(by_shingle))
                    .where("least < most").select("shingle", "id", "least"))

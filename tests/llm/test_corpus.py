@@ -88,6 +88,22 @@ def test_similar_texts_match_all_pairs(spark, odd, none):
     assert jaccard_join.similar_texts(none).count() == 0
 
 
+def test_similar_texts_of_repeated_rows(spark):
+    # Many texts that differ from one another in a few words, so some links aren't found at first.
+    draw, rows = random.Random(11), []
+    for i in range(240):
+        words = prose(60, 300 + i % 4).split()
+        for at in draw.sample(range(60), 2):
+            words[at] = draw.choice(WORDS)
+        rows.append((i, " ".join(words)))
+    once, twice = (
+        {r.doc_id: r.component_id for r in jaccard_join.similar_texts(
+            spark.createDataFrame(each, "doc_id long, text string"), 3, 80).collect()}
+        for each in (rows, rows * 2))
+    assert len(set(once.values())) < len(rows)
+    assert twice == once
+
+
 def test_repeats_match_every_string(odd, none):
     rows = [(r[0], (r[1] or "").encode()) for r in odd_rows()]
     seen = Counter(t[k:k + 200] for _, t in rows for k in range(len(t) - 199))
