@@ -48,11 +48,15 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8,
     shingles of ``width`` words occur in it. ``docs`` needs ``doc_id, text``;
     ``items`` needs ``item_id, text``; other columns aren't read. Null and
     empty texts hold nothing and are held by nothing. An item of fewer than
-    ``width`` words is one shingle, found only in a document of just these
-    words. Rows that repeat a ``doc_id`` or an ``item_id`` count as one
+    ``width`` words is one shingle, found wherever these words stand in a row. Rows that repeat a ``doc_id`` or an ``item_id`` count as one
     document or item with the shingles of all.
     """
     hashed = lambda words: F.xxhash64(*words)
+    n_words = F.size(plain_words(F.col("text"))).alias("n")
+    short = [r["n"] for r in items.select(n_words).where(F.col("n").between(1, width - 1))
+             .distinct().collect()]
+    # Short items are looked for as runs of their own length.
+    in_docs = F.concat(*[shingles_of(F.col("text"), n, hashed) for n in (width, *sorted(short))])
     by_item = Window.partitionBy("item_id")
     shingles = saved(
         items.select("item_id", F.explode(shingles_of(F.col("text"), width, hashed))
@@ -65,12 +69,10 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8,
     read = docs.select("doc_id", "text")
     # explode_outer: for explode, Spark adds a filter that cuts every text a second time.
     suspects = small_side(saved(
-        read.select("doc_id", F.explode_outer(shingles_of(F.col("text"), width, hashed))
-                    .alias("shingle"))
+        read.select("doc_id", F.explode_outer(in_docs).alias("shingle"))
         .join(signatures, "shingle", "left_semi").select("doc_id").distinct()))
     held = read.join(suspects, "doc_id", "left_semi") \
-        .select("doc_id", F.explode_outer(shingles_of(F.col("text"), width, hashed))
-                .alias("shingle")) \
+        .select("doc_id", F.explode_outer(in_docs).alias("shingle")) \
         .join(small_side(shingles.select("item_id", "item_shingles", "shingle")), "shingle") \
         .groupBy("doc_id", "item_id", "item_shingles") \
         .agg(F.countDistinct("shingle").alias("shared"))

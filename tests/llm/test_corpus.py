@@ -138,7 +138,7 @@ def test_contained_items(spark, odd, none):
     items = spark.createDataFrame([(1, prose(120, 1).upper()), (2, prose(30, 55)), (3, None),
                                    (4, "one two"), (4, "one two")], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontaminate.contained_items(odd, items).collect()}
-    assert got == {(1, 1), (2, 1), (3, 1), (10, 1), (6, 4), (7, 4)}
+    assert got == {(1, 1), (2, 1), (3, 1), (10, 1), (6, 4), (7, 4), (12, 4)}
     assert decontaminate.contained_items(none, items).count() == 0
     assert decontaminate.contained_items(odd, items.limit(0)).count() == 0
 
