@@ -11,6 +11,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from sabia.llm import (decontaminate, exact_dedup, jaccard_join, language, mixing, ppm, quality,
                        repeats, toxicity, url_filter)
 
@@ -65,6 +66,12 @@ def test_exact_duplicates(spark, odd, none):
     assert exact_dedup.exact_duplicates(none).count() == 0
 
 
+def test_repeated_rows_are_copies(spark, odd):
+    kept = corpus_pipeline.drop_copies(spark, odd.union(odd), "").collect()
+    assert sorted(r.doc_id for r in kept) == sorted(
+        r.doc_id for r in corpus_pipeline.drop_copies(spark, odd, "").collect())
+
+
 def test_similar_texts_match_all_pairs(spark, odd, none):
     rows = [(r[0], r[1]) for r in odd_rows()]
     for i in range(60):  # chains of texts that drift apart step by step
