@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sabia.llm import (decontaminate, exact_dedup, jaccard_join, language, mixing, ppm, quality,
-                       repeats, toxicity, url_filter)
+from sabia.llm import (decontaminate, exact_dedup, jaccard_join, language, manifest, mixing, phrases,
+                       ppm, quality, repeats, toxicity, url_filter)
 from sabia.sources.tables import read_table
 
 
@@ -62,3 +62,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item."""
     return decontaminate.contained_items(read_table(spark, tables_dir, "documents"),
                                          read_table(spark, tables_dir, "benchmark"))
+
+
+def manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof of every document's content in the manifest, and whether it notices changed texts."""
+    return manifest.check_manifest(read_table(spark, tables_dir, "documents"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
