@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sabia.llm import (decontaminate, exact_dedup, jaccard_join, language, manifest, mixing, phrases,
-                       ppm, quality, repeats, toxicity, url_filter)
+from sabia.llm import (decontaminate, exact_dedup, jaccard_join, language, manifest, mixing,
+                       personal_data, phrases, ppm, quality, repeats, toxicity, url_filter)
 from sabia.sources.tables import read_table
 
 
@@ -64,6 +64,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          read_table(spark, tables_dir, "benchmark"))
 
 
+def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and network addresses, card and phone numbers in every document."""
+    return personal_data.personal_data_digest(
+        personal_data.find_personal_data(read_table(spark, tables_dir, "documents")))
+
+
 def manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proof of every document's content in the manifest, and whether it notices changed texts."""
     return manifest.check_manifest(read_table(spark, tables_dir, "documents"))
