@@ -39,6 +39,11 @@ def message_kind(value: Column) -> Column:
     return kind.otherwise(F.lit("unknown"))
 
 
+def _kind_of(lines: DataFrame) -> Column:
+    """The kind column of lines that were classified before, else the kind worked out anew."""
+    return F.col("kind") if "kind" in lines.columns else message_kind(F.col("value"))
+
+
 def classify_messages(raw: DataFrame) -> DataFrame:
     """``seq, received_at, kind`` for every line."""
     return raw.select("seq", "received_at", message_kind(F.col("value")).alias("kind"))
@@ -148,7 +153,7 @@ def parse_posts(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     """Typed posts from the lines that are posts: ``seq, received_at``, the post
     fields with the full author object, and the raw line when asked."""
     extra = ["value"] if keep_value else []
-    posts = raw.where(message_kind(F.col("value")) == "status")
+    posts = raw.where(_kind_of(raw) == "status")
     if keep_value:
         posts = posts.withColumn("_line", F.col("value"))
     parsed = with_parsed_status(posts, ["seq", "received_at", *(["_line"] if keep_value else [])])
@@ -168,7 +173,7 @@ def _integer_text(c: Column) -> Column:
 def control_notices(raw: DataFrame) -> DataFrame:
     """The fields of every control notice; columns that do not apply are null."""
     kinds = raw.select("seq", "received_at", "value",
-                       message_kind(F.col("value")).alias("kind")) \
+                       _kind_of(raw).alias("kind")) \
         .where(F.col("kind").isin(NOTICE_KINDS))
     rows = evaluate_once(kinds, ["seq", "received_at", "kind", "value"],
                          n=F.from_json(F.col("value"), NOTICE))
@@ -195,6 +200,18 @@ def control_notices(raw: DataFrame) -> DataFrame:
     )
 
 
+def deleted_ids(notices: DataFrame) -> DataFrame:
+    """``id`` of every post that a delete notice names."""
+    return notices.where((F.col("kind") == "delete") & F.col("status_id").isNotNull()) \
+        .select(F.col("status_id").alias("id")).distinct()
+
+
+def scrub_bounds(notices: DataFrame) -> DataFrame:
+    """``user_id, up_to``: up to which post an account's coordinates are withdrawn."""
+    return notices.where((F.col("kind") == "scrub_geo") & F.col("user_id").isNotNull()) \
+        .groupBy("user_id").agg(F.max("up_to_status_id").alias("up_to"))
+
+
 def quarantine_unparsed(raw: DataFrame) -> DataFrame:
     """Lines that are not JSON, verbatim, with their length in code points."""
     return raw.where(message_kind(F.col("value")) == "corrupt").select(

@@ -47,12 +47,8 @@ def apply_delete_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Copies of a notice line change neither the set of deleted ids nor the
     # highest scrub bound, so notices are read without collapsing copies.
     notices = M.control_notices(read_table(spark, tables_dir, "raw_messages"))
-    deleted = notices.where(F.col("kind") == "delete") \
-        .select(F.col("status_id").alias("_del")).where(F.col("_del").isNotNull()).distinct()
-    scrubs = notices.where(F.col("kind") == "scrub_geo") \
-        .groupBy(F.col("user_id").alias("_su")).agg(F.max("up_to_status_id").alias("_upto")) \
-        .where(F.col("_su").isNotNull())
-    kept = posts.join(deleted, F.col("id") == F.col("_del"), "left_anti")
+    scrubs = M.scrub_bounds(notices).toDF("_su", "_upto")
+    kept = posts.join(M.deleted_ids(notices), "id", "left_anti")
     joined = kept.join(scrubs, F.col("user.id") == F.col("_su"), "left")
     scrubbed = F.coalesce(F.col("_upto") >= F.col("id"), F.lit(False))
     return joined.select(
@@ -84,13 +80,12 @@ def deleted_post_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("posts_seen", F.lit(0)).alias("posts_seen"), "first_created_ts")
 
 
-def relay_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tracked_lines(raw: DataFrame, terms: DataFrame) -> DataFrame:
     """Lines the tracked feed would deliver: tracked posts and every non-post line."""
-    raw = read_raw_messages(spark, tables_dir)
     kinds = raw.select("seq", "value", M.message_kind(F.col("value")).alias("_kind"))
     lines = M.with_parsed_status(kinds, ["seq", "value", "_kind"]) \
         .select("seq", "value", "_kind", F.col("_p.text").alias("_text"))
-    flagged = with_track_flag(lines, load_terms(spark, tables_dir), "_text")
+    flagged = with_track_flag(lines, terms, "_text")
     return flagged.where((F.col("_kind") != "status") | F.col("_tracked")).select("seq", "value")
 
 
@@ -101,7 +96,8 @@ def raw_relay(spark: SparkSession, tables_dir: str, n: int = 1000,
     ``orderBy(...).limit(n)`` plans as a top-n: each partition keeps only its
     own first ``n`` before the merge.
     """
-    first = relay_candidates(spark, tables_dir).orderBy("seq").limit(n)
+    first = tracked_lines(read_raw_messages(spark, tables_dir), load_terms(spark, tables_dir)) \
+        .orderBy("seq").limit(n)
     return first.select("seq", F.lit(topic).alias("topic"), "value")
 
 

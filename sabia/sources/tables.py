@@ -66,6 +66,13 @@ def read_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_messages").distinct()
 
 
+def landed_lines(spark: SparkSession, path: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw feed lines as an unbounded stream of Parquet files, repeated ones included."""
+    reader, location = _stream_reader(spark, RAW_MESSAGE, path, max_files_per_trigger)
+    return reader.parquet(location)
+
+
 def read_raw_message_stream(spark: SparkSession, path: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw feed lines as an unbounded stream of Parquet files, one row per ``seq``.
@@ -74,8 +81,7 @@ def read_raw_message_stream(spark: SparkSession, path: str,
     watermark: it would also drop lines that arrive long after newer ones, as
     in a backfill whose files are read out of order.
     """
-    reader, location = _stream_reader(spark, RAW_MESSAGE, path, max_files_per_trigger)
-    return reader.parquet(location).dropDuplicates(["seq"])
+    return landed_lines(spark, path, max_files_per_trigger).dropDuplicates(["seq"])
 
 
 def read_watchlist_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -161,13 +161,17 @@ class KeyOffsets:
         previous = self._entry(batch_id - 1)
         if previous is not None:
             return int(previous["first_key"] + previous["messages"])
+        # an older layout or a gap: fall back to the highest key recorded so far
+        return self.total(batch_id)
+
+    def total(self, before: int | None = None) -> int:
+        """Messages of all batches recorded so far, or of those before one."""
         if not path_exists(self.spark, self.path):
             return 0
-        # an older layout or a gap: fall back to the highest key recorded so far
-        stored = self.spark.read.schema("first_key long, messages long, batch_id long") \
-            .parquet(self.path).where(F.col("batch_id") < batch_id)
-        nxt = stored.agg(F.max(F.col("first_key") + F.col("messages"))).first()[0]
-        return int(nxt or 0)
+        stored = self.spark.read.schema("first_key long, messages long, batch_id long").parquet(self.path)
+        if before is not None:
+            stored = stored.where(F.col("batch_id") < before)
+        return int(stored.agg(F.max(F.col("first_key") + F.col("messages"))).first()[0] or 0)
 
     def record(self, batch_id: int, first_key: int, messages: int) -> None:
         row = self.spark.createDataFrame([(first_key, messages)], "first_key long, messages long")
