@@ -3,9 +3,12 @@
 A suffix array would sort every byte position. Here only sampled positions are
 ranked: of any ``length`` bytes, the start of the 64-byte run with the smallest
 hash is a sample, so two copies of a string are sampled at the same place.
-Spark ranks the samples by their 64 bytes, drops those that are unique, and
-ranks the rest again by the full ``length`` bytes around them, which decides
-each start of a repeated string.
+Spark ranks the samples by their 64 bytes and drops those that are unique. Of the
+others it counts the surroundings, by hash, in which any string of ``length`` bytes
+around the sample lies. Where all surroundings of a run occur more than once, so do all
+strings in them. Only for the other runs are the bytes fetched, once for each different
+surroundings, and ranked by the full ``length``, which decides each start of a
+repeated string.
 """
 
 from __future__ import annotations
@@ -38,12 +41,18 @@ def _mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(29))
 
 
-def run_hashes(data: np.ndarray, run: int, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def _sums(data: np.ndarray, powers: np.ndarray) -> np.ndarray:
+    """Sums of the first bytes' codes, from which the hash of any stretch follows."""
+    sums = np.zeros((*data.shape[:-1], data.shape[-1] + 1), np.uint64)
+    np.cumsum(_BYTES[data] * powers[:data.shape[-1]], axis=-1, out=sums[..., 1:])
+    return sums
+
+
+def run_hashes(data: np.ndarray, run: int, powers: tuple[np.ndarray, np.ndarray],
+               sums: np.ndarray | None = None) -> np.ndarray:
     """64-bit hashes of every ``run`` bytes, along the last axis."""
-    n = data.shape[-1]
-    sums = np.zeros((*data.shape[:-1], n + 1), np.uint64)
-    np.cumsum(_BYTES[data] * powers[0][:n], axis=-1, out=sums[..., 1:])
-    return _mixed((sums[..., run:] - sums[..., :-run]) * powers[1][:n - run + 1])
+    sums = _sums(data, powers[0]) if sums is None else sums
+    return _mixed((sums[..., run:] - sums[..., :-run]) * powers[1][:data.shape[-1] - run + 1])
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -56,17 +65,26 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(backward[:n - width + 1], forward[width - 1:n])
 
 
-def samples(data: np.ndarray, length: int, powers) -> tuple[np.ndarray, np.ndarray]:
-    """Sampled positions and the hashes of the runs that start there."""
+def samples(data: np.ndarray, length: int, powers) -> tuple[np.ndarray, ...]:
+    """Sampled positions, the hashes of the runs that start there, and their surroundings.
+
+    The surroundings are all bytes that a string of ``length`` around the run can hold: their
+    hash, how many of them stand before the run, and how many they are.
+    """
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    codes, width = run_hashes(data, RUN, powers), length - RUN + 1
+        return np.zeros(0, np.int64), *np.zeros((2, 0), np.uint64), *np.zeros((2, 0), np.int64)
+    sums = _sums(data, powers[0])
+    codes, width = run_hashes(data, RUN, powers, sums), length - RUN + 1
     least = _sliding(codes, width, np.minimum)
     # A run is a sample if it is the smallest of any window it lies in.
     low = np.zeros(width - 1, np.uint64)
     highest = _sliding(np.concatenate([low, least, low]), width, np.maximum)
     places = np.flatnonzero(highest == codes)
-    return places, codes[places]
+    lead = np.minimum(places, length - RUN)
+    size = np.minimum(places + length, len(data)) - (places - lead)
+    around = _mixed((sums[places - lead + size] - sums[places - lead]) * powers[1][places - lead])
+    shape = (lead * 2 * length + size).astype(np.uint64)
+    return places, codes[places], _mixed(around ^ codes[places] + shape * np.uint64(_BASE)), lead, size
 
 
 class _Texts:
@@ -82,8 +100,11 @@ class _Texts:
         return data
 
 
+_SAMPLE = {"place": pa.int32(), "code": pa.int64(), "around": pa.int64(), "lead": pa.int32(), "size": pa.int32()}
+
+
 def _rank_by_run(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, places``: the samples whose 64 bytes occur more than once."""
+    """``doc_id`` with ``place, code, around, lead, size`` of each sample whose 64 bytes are repeated."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = _Texts()
         for batch in batches:
@@ -91,45 +112,40 @@ def _rank_by_run(docs: DataFrame, length: int) -> DataFrame:
             for text in batch.column(1).to_pylist():
                 data = texts(text)
                 found.append(samples(data, length, texts.powers))
-            ids = batch.column(0).to_numpy().repeat([len(p) for p, _ in found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(np.concatenate([p for p, _ in found]).astype(np.int32)),
-                 pa.array(np.concatenate([c for _, c in found]).view(np.int64))],
-                ["doc_id", "place", "code"])
+            if not found:
+                continue
+            ids = batch.column(0).to_numpy().repeat([len(each[0]) for each in found])
+            columns = [np.concatenate(column) for column in zip(*found)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), *[
+                pa.array(column.view(np.int64).astype(kind.to_pandas_dtype()))
+                for column, kind in zip(columns, _SAMPLE.values())]], ["doc_id", *_SAMPLE])
 
     same = Window.partitionBy("code")
-    return docs.mapInArrow(sample, "doc_id long, place int, code long") \
-        .withColumn("times", F.count("*").over(same)).where("times > 1") \
-        .groupBy("doc_id").agg(F.collect_list(F.struct("place", "code")).alias("places"))
+    return docs.mapInArrow(sample, "doc_id long, place int, code long, around long, lead int, size int") \
+        .withColumn("times", F.count("*").over(same)).where("times > 1").drop("times")
 
 
-def _surroundings(docs: DataFrame, length: int) -> DataFrame:
-    """For each place all bytes that a string of ``length`` around its run can hold.
+def _surroundings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """``code, around, lead, times, part``: the ``wanted`` surroundings with their bytes.
 
-    ``lead`` of these stand before the run; ``around`` is the same for the same surroundings.
+    Each is cut from the one document that ``wanted`` names for it.
     """
-    before = length - RUN
+    fields = ["place", "code", "around", "lead", "times"]
+    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("wanted"))
+    ids = small_side(saved(wanted.select("doc_id").distinct()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, places, codes, leads, parts = [], [], [], [], []
-            for doc_id, text, found in zip(*(c.to_pylist() for c in batch.columns)):
+            for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1)):
+                rows = pa.RecordBatch.from_struct_array(wanted.values)
                 data = text.encode("utf-8", "replace")
-                for one in found:
-                    place = one["place"]
-                    lead = min(place, before)
-                    ids.append(doc_id)
-                    places.append(place)
-                    codes.append(one["code"])
-                    leads.append(lead)
-                    parts.append(data[place - lead:place + length])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(codes, pa.int64()),
-                 pa.array(leads, pa.int32()), pa.array(parts, pa.binary())],
-                ["doc_id", "place", "code", "lead", "part"])
+                starts = zip(rows["place"].to_pylist(), rows["lead"].to_pylist())
+                parts = pa.array([data[place - lead:place + length] for place, lead in starts], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [*[rows[name] for name in fields[1:]], parts], [*fields[1:], "part"])
 
-    return docs.mapInArrow(cut, "doc_id long, place int, code long, lead int, part binary") \
-        .withColumn("around", F.xxhash64("code", "lead", "part"))
+    return docs.join(ids, "doc_id", "left_semi").join(by_doc, "doc_id").select("text", "wanted") \
+        .mapInArrow(cut, "code long, around long, lead int, times long, part binary")
 
 
 def _string_keys(rows: pa.Table | pa.RecordBatch, length: int, powers) -> np.ndarray:
@@ -211,20 +227,41 @@ def _rank_by_key(distinct: DataFrame, length: int) -> DataFrame:
         .drop("run")
 
 
-def _rank_by_string(docs: DataFrame, length: int, max_held: int) -> DataFrame:
-    """``doc_id, first, last``: stretches of starts of strings that occur more than once.
-
-    The same surroundings are worked out once, however often they occur.
-    """
-    parts = _surroundings(docs, length)
-    distinct = written(parts.groupBy("code", "lead", "part", "around").agg(F.count("*").alias("times")))
-    many = small_side(saved(distinct.groupBy("code").count().where(F.col("count") > max_held)
-                            .select("code")))
-    runs = _rank_in_tasks(distinct.join(many, "code", "left_anti"), length) \
-        .unionByName(_rank_by_key(distinct.join(many, "code", "left_semi"), length))
-    base = F.col("place") - (length - RUN)
-    return parts.select("doc_id", "place", "around").join(runs, "around") \
-        .select("doc_id", (base + F.col("first")).alias("first"), (base + F.col("last")).alias("last"))
+def _rank_by_string(docs: DataFrame, places: DataFrame, length: int, max_held: int) -> DataFrame:
+    """``doc_id, first, last``: stretches of starts of strings that occur more than once."""
+    before = length - RUN
+    holder = F.min(F.struct("doc_id", "place"))
+    distinct = written(places.groupBy("code", "around", "lead", "size").agg(
+        F.count("*").alias("times"), holder.alias("holder")))
+    codes = distinct.groupBy("code").agg(F.count("*").alias("held"), F.min("times").alias("rarest"))
+    unsure = small_side(saved(codes.where("held > 1 AND rarest = 1").select(
+        "code", (F.col("held") > max_held).alias("many"))))
+    # Every string in repeated surroundings is repeated; one that stands alone has no copy.
+    first = F.lit(before) - F.col("lead")
+    runs = distinct.join(unsure, "code", "left_anti").where("times > 1").select(
+        "around", first.cast("long").alias("first"),
+        (first + F.col("size") - length).cast("long").alias("last"))
+    wanted = distinct.join(unsure, "code").select("holder.*", "code", "around", "lead", "times", "many")
+    for many, rank in ((False, _rank_in_tasks), (True, _rank_by_key)):
+        some = wanted.where(F.col("many") == many)
+        if many and some.isEmpty():
+            continue
+        runs = runs.unionByName(rank(_surroundings(docs, some, length), length))
+    start = F.col("place") - before
+    return places.select("doc_id", "place", "around").join(runs, "around") \
+        .select("doc_id", (start + F.col("first")).alias("first"), (start + F.col("last")).alias("last"))
+
+
+def _kept(data: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tuple[int, int, bytes]:
+    """Removed bytes and stretches, and what is left, for starts ``first`` to ``last`` of repeats."""
+    order = np.argsort(first, kind="stable")
+    first, ends = first[order], np.maximum.accumulate(last[order] + length)
+    # A stretch begins where no earlier one reaches.
+    opens = np.flatnonzero(np.concatenate([[True], first[1:] > ends[:-1]])) if len(first) else np.zeros(0, int)
+    starts = first[opens].tolist()
+    stops = ends[np.append(opens[1:], len(first)) - 1].tolist() if len(first) else []
+    kept = b"".join(data[a:b] for a, b in zip([0, *stops], [*starts, len(data)]))
+    return len(data) - len(kept), len(starts), kept
 
 
 def without_repeats(docs: DataFrame, length: int = 200, max_held: int = 5000) -> DataFrame:
@@ -243,23 +280,19 @@ def without_repeats(docs: DataFrame, length: int = 200, max_held: int = 5000) ->
     small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     places = written(_rank_by_run(texts, length))
-    cuts = _rank_by_string(texts.join(places, "doc_id"), length, max_held).groupBy("doc_id") \
-        .agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
+    cuts = written(_rank_by_string(texts, places, length, max_held).groupBy("doc_id")
+                   .agg(F.collect_list(F.struct("first", "last")).alias("cuts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, cuts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                data, kept, end, spans, removed = text.encode("utf-8", "replace"), [], 0, 0, 0
-                for one in sorted(cuts or (), key=lambda c: c["first"]):
-                    first, last = one["first"], min(len(data), one["last"] + length)
-                    if first > end or not spans:
-                        kept.append(data[end:first])
-                        spans += 1
-                        end = first
-                    removed += max(0, last - end)
-                    end = max(end, last)
-                kept = b"".join([*kept, data[end:]])
+            for text, cuts in zip(batch.column(1).to_pylist(), batch.column(2)):
+                data = text.encode("utf-8", "replace")
+                first, last = np.zeros((2, 0), np.int64)
+                if cuts.is_valid:
+                    rows = pa.RecordBatch.from_struct_array(cuts.values)
+                    first, last = rows["first"].to_numpy(), rows["last"].to_numpy()
+                removed, spans, kept = _kept(data, first, last, length)
                 out.append((len(data), removed, spans, hashlib.sha256(kept).hexdigest(), kept))
             columns = list(zip(*out)) if out else [[]] * 5
             yield pa.RecordBatch.from_arrays([batch.column(0), *[
@@ -267,6 +300,10 @@ def without_repeats(docs: DataFrame, length: int = 200, max_held: int = 5000) ->
                                                          pa.string(), pa.binary()))]],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return texts.join(cuts, "doc_id", "left").mapInArrow(
+    # Texts without a repeat stay where they are.
+    ids = small_side(saved(cuts.select("doc_id")))
+    whole = texts.join(ids, "doc_id", "left_anti") \
+        .withColumn("cuts", F.lit(None).cast("array<struct<first: long, last: long>>"))
+    return texts.join(ids, "doc_id", "left_semi").join(cuts, "doc_id").unionByName(whole).mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
              "kept binary")

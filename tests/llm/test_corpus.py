@@ -302,3 +302,10 @@ def test_best_path_may_avoid_the_language_of_the_best_total():
         value = {path: scores[range(5), path].sum() - 12 * sum(a != b for a, b in zip(path, path[1:]))
                  for path in itertools.product(range(3), repeat=5)}
         assert value[tuple(labeller.path(scores).tolist())] == pytest.approx(max(value.values()))
+
+
+def test_repeats_of_uniform_text(spark):
+    rows = [(1, "-" * 300_000), (2, "ab" * 150), (3, "-" * 199 + "x" + prose(60, 9)), (3, None)]
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans) for r in repeats.without_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(1, 300_000, 300_000, 1), (2, 300, 300, 1), (3, 0, 0, 0), (3, len(rows[2][1]), 0, 0)]
