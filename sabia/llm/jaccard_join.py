@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from sabia.llm.common import saved, small_batches, small_side
 from sabia.operators.graph import smallest_reachable
 
-GROUPS = 64
-FINE_GROUPS = 1024  # for the second look at a pair, as 64 counts of two long texts are alike
+GROUPS = 256
+FINE_GROUPS = 1024  # for the second look at a pair, as 256 counts of two long texts are alike
 LEAF = 32  # points in a leaf of the tree
 STARS = 2  # texts that each text is first compared with
 BLOCK = 2000  # texts of one shingle that a task compares with as many others
@@ -50,8 +50,22 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
 
 
 def group_counts(codes: np.ndarray, groups: int = GROUPS) -> bytes:
-    """The point of a shingle set: how many of its shingles are in each group."""
-    return np.bincount(codes & (groups - 1), minlength=groups).astype(np.int32).tobytes()
+    """The point of a shingle set: its size, and how many of its shingles are in each group.
+
+    A count takes one byte. Those of a long text are kept in units of a power of two and
+    rounded up, so that an overlap is never taken for smaller than it is.
+    """
+    counts = np.bincount(codes & (groups - 1), minlength=groups)
+    unit = max(0, int(counts.max()).bit_length() - 8)
+    unit += int(counts.max()) > 255 << unit
+    return len(codes).to_bytes(4, "little") + bytes([unit]) + (-(-counts >> unit)).astype(np.uint8).tobytes()
+
+
+def read_counts(points: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes and the rows of counts of several points."""
+    rows = np.frombuffer(b"".join(points), np.uint8).reshape(len(points), -1)
+    return (rows[:, :4].copy().view("<u4")[:, 0].astype(np.int64),
+            rows[:, 5:].astype(np.int32) << rows[:, 4:5].astype(np.int32))
 
 
 def needed_overlap(a, b, percent: int):
@@ -62,22 +76,20 @@ def needed_overlap(a, b, percent: int):
 class CountTree:
     """An R-tree over count vectors, packed by set size and then by the widest groups."""
 
-    def __init__(self, counts: np.ndarray):
-        self.order = np.lexsort((counts.argmax(1), counts.sum(1)))
-        self.points = counts[self.order]
+    def __init__(self, sizes: np.ndarray, counts: np.ndarray):
+        self.order = np.lexsort((counts.argmax(1), sizes))
+        self.points, self.sizes = counts[self.order], sizes[self.order]
         starts = np.arange(0, len(counts), LEAF)
         self.upper = np.maximum.reduceat(self.points, starts, 0)
-        self.least = np.minimum.reduceat(self.points.sum(1), starts)
+        self.least = np.minimum.reduceat(self.sizes, starts)
 
-    def partners(self, point: np.ndarray, percent: int) -> np.ndarray:
+    def partners(self, size: int, point: np.ndarray, percent: int) -> np.ndarray:
         """Rows whose summed minima with ``point`` allow the similarity."""
-        size = int(point.sum())
         bound = np.minimum(self.upper, point).sum(1)
         leaves = np.flatnonzero(bound >= needed_overlap(size, self.least, percent))
         rows = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
         rows = rows[rows < len(self.points)]
-        near = self.points[rows]
-        fits = np.minimum(near, point).sum(1) >= needed_overlap(size, near.sum(1), percent)
+        fits = np.minimum(self.points[rows], point).sum(1) >= needed_overlap(size, self.sizes[rows], percent)
         return self.order[rows[fits]]
 
 
@@ -142,8 +154,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, vectors: DataFrame, width: int,
     def possible(a: pd.Series, b: pd.Series) -> pd.Series:
         if not len(a):
             return pd.Series([], dtype=bool)
-        x, y = (np.frombuffer(b"".join(c), np.int32).reshape(len(c), -1) for c in (a, b))
-        return pd.Series(np.minimum(x, y).sum(1) >= needed_overlap(x.sum(1), y.sum(1), percent))
+        (m, x), (n, y) = read_counts(a.tolist()), read_counts(b.tolist())
+        return pd.Series(np.minimum(x, y).sum(1) >= needed_overlap(m, n, percent))
 
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         def shared(x: bytes, y: bytes) -> bool:
@@ -181,9 +193,10 @@ def _across(groups: DataFrame, percent: int) -> DataFrame:
     """
     def pairs(ids, component, block, points, side_a, side_b):
         left, right = np.flatnonzero(block == side_a), np.flatnonzero(block == side_b)
-        tree = CountTree(points[right])
+        sizes, points = read_counts(points)
+        tree = CountTree(sizes[right], points[right])
         for i in left:
-            near = right[tree.partners(points[i], percent)]
+            near = right[tree.partners(int(sizes[i]), points[i], percent)]
             near = near[component[near] != component[i]]
             yield np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])
 
@@ -203,8 +216,7 @@ def _across(groups: DataFrame, percent: int) -> DataFrame:
             if batch is not None:
                 rest = table.slice(starts[-2])
                 starts = starts[:-1]
-            points = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32) \
-                .reshape(-1, GROUPS)
+            points = table.column("counts").to_pylist()
             found = [pair for x, y in zip(starts, starts[1:]) for pair in pairs(
                 columns["id"][x:y], columns["component"][x:y], columns["block"][x:y],
                 points[x:y], b[x], c[x])]

@@ -309,3 +309,15 @@ def test_repeats_of_uniform_text(spark):
     got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans) for r in repeats.without_repeats(
         spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got == [(1, 300_000, 300_000, 1), (2, 300, 300, 1), (3, 0, 0, 0), (3, len(rows[2][1]), 0, 0)]
+
+
+def test_counts_of_groups_never_hide_an_overlap():
+    draw = jaccard_join.np.random.default_rng(4)
+    for size in (0, 1, 300, 5000, 200_000):
+        codes = draw.integers(-2 ** 62, 2 ** 62, size)
+        codes[:size // 2] &= ~7  # some groups are much fuller than others
+        codes = jaccard_join.np.unique(codes)
+        for groups in (16, 256):
+            [n], [counts] = jaccard_join.read_counts([jaccard_join.group_counts(codes, groups)])
+            exact = jaccard_join.np.bincount(codes & (groups - 1), minlength=groups)
+            assert n == len(codes) and (counts >= exact).all() and (counts <= exact * 1.01 + 1e-9 + exact.max() / 127).all()
