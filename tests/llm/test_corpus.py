@@ -171,6 +171,36 @@ def test_mix_reaches_targets(spark, odd, none):
     assert mixing.mix_sources(none).count() == 0 == mixing.training_order(none).count()
 
 
+def test_training_order_keeps_every_column(spark):
+    rows = [(i, "w " * 9, "a", i, i * 2, i * 3, i * 4) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id long, _position long, "
+                                       "at long, row long")
+    ordered = mixing.training_order(docs).collect()
+    assert {tuple(r)[:7] for r in ordered} == set(rows)
+    assert [r.position for r in ordered] == sorted(r.position for r in ordered)
+
+
+def test_pipeline_over_small_tables(spark, scratch):
+    # Made-up texts; one holds an invented benchmark item.
+    item = prose(20, 77)
+    rows = [(i, prose(60, i), "en", f"s{i % 3}", 1) for i in range(60)]
+    rows += [(100, rows[3][1] + " ", "en", "s0", 1), (101, rows[4][1] + " more", "en", "s1", 1),
+             (102, prose(30, 200) + " " + item + " " + prose(30, 201), "en", "s2", 1), (103, None, None, None, 0)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long") \
+        .write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{scratch}/labels.parquet")
+    got = corpus_pipeline.run(spark, scratch).collect()
+    assert [r.position for r in got] == sorted(r.position for r in got)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch).checkpoint()
+    kept = {r.doc_id for r in docs.collect()}
+    assert kept == set(range(60)) - {3} | {100, 103}  # the longer of two copies stays
+    assert {r.doc_id for r in got} <= kept - {103}
+
+
 def test_url_verdicts(spark):
     urls = ["http://a.example.org/es/1", "https://EXAMPLE.org/en/12?x#y", "http://b.org/q",
             "http://x.com/de/9", "http://x.com/fr/", "http://org", "ftp", None,
@@ -266,9 +296,12 @@ def test_languages_of_mixed_text(spark, none):
     [spans] = language.Labeller(model).spans([text])
     cut = text.index("tusik")
     assert spans == [(0, cut, "xa"), (cut, len(text), "xb")]
-    odd_texts = spark.createDataFrame([(1, None, None), (2, "12 --", None), (3, "", "xa")],
+    odd_texts = spark.createDataFrame([(1, None, None), (2, "12 --", None), (3, "", "xa"), (4, "½ ①", None)],
                                       "doc_id long, text string, lang string")
     assert {r.lang_pred for r in language.document_languages(odd_texts).collect()} == {"und"}
+    signs = language.document_languages(docs.unionByName(
+        spark.createDataFrame([(999, "½ ① ²", None)], "doc_id long, text string, lang string")))
+    assert signs.where("doc_id = 999").first().lang_pred == "und"
     assert language.document_languages(none).count() == 0
 
 
