@@ -1,9 +1,9 @@
 """Word-level sentiment scoring against the polarity and affect lexicons.
 
 One row per kept token occurrence. Stop words are removed with an
-anti-join and both lexicons are attached with left joins; all three lookups
-are broadcast after a bounded size check, so the scoring of a post never
-shuffles the post stream (hot words cannot skew a broadcast join).
+anti-join and both lexicons are attached with left joins. Spark's planner
+broadcasts these lookups while they are small enough, and then scoring never
+shuffles the posts, so hot words cannot skew it.
 """
 
 from __future__ import annotations
