@@ -182,16 +182,10 @@ def track_text(c: Column) -> Column:
     return F.lower(fold_accents(c))
 
 
-def candidate_tokens(c: Column, words: list[str]) -> Column:
-    """The tracking tokens of the text whose word part is one of ``words``.
-
-    A token is a maximal run of word characters with an optional '#' or '@'
-    in front, so a token equals ``w``, ``#w`` or ``@w`` exactly when ``w``
-    stands between word boundaries. One alternation regex finds only those
-    tokens instead of materialising every token of the text.
-    """
-    import re
-
-    alternation = "|".join(re.escape(w) for w in sorted(set(words), key=lambda w: (-len(w), w)))
-    pattern = r"[#@]?\b(?:" + alternation + r")\b"
-    return F.regexp_extract_all(track_text(c), F.lit(pattern), F.lit(0))
+def word_tokens(c: Column, marked: bool = True) -> Column:
+    """The words of the tracking tokens without # or @, and with ``marked`` also as they stand with one."""
+    text = track_text(c)
+    words = F.regexp_extract_all(text, F.lit(r"\w+"), F.lit(0))
+    if not marked:
+        return words
+    return F.concat(words, F.regexp_extract_all(text, F.lit(r"[#@]\w+"), F.lit(0)))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sabia.functions.text import candidate_tokens, fold_accents
+from sabia.functions.text import fold_accents, word_tokens
 
 _TRACK_FLAG = "_tracked"
 
@@ -23,37 +22,54 @@ def term_words(term: str | None) -> list[str]:
     return [w for w in (term or "").split(" ") if w]
 
 
-def word_variants(word: str) -> list[str]:
-    """Tokens a term word accepts: a bare word also matches its # and @ forms."""
-    return [word] if word[0] in "#@" else [word, "#" + word, "@" + word]
+def term_key(words: list[str]) -> str:
+    """What terms of the same words share, whatever the order and repeats of their words."""
+    return " ".join(sorted(set(words)))
 
 
-def track_condition(text: Column, term_list: list[str]) -> Column:
-    """True when, for some term, every word of it is among the text's tokens.
+def _one_of(strings: set[str]) -> Column:
+    """A lambda that looks its argument up in a hash set. The strings hold no quotes or backslashes."""
+    return F.expr("x -> x IN (" + ", ".join(f"'{s}'" for s in sorted(strings)) + ")")
+
+
+def matched_terms(text: Column, term_list: list[str]) -> Column:
+    """The ``term_key`` of every listed term whose words are all among the text's tokens.
+
+    A word that starts with # or @ is met only by that token, a bare word also by its # and @ forms.
 
-    The terms become one literal ``array<array<array<string>>>`` (term ->
-    word -> accepted tokens), so the expression stays the same size however
-    many terms there are. Only the text's tokens built on a term word are
-    extracted (usually none), and they are bound to a lambda variable so
-    the extraction runs once per row.
+    The text's words are looked up in a hash set of all term words, and those
+    found (usually none) are put together word by word, keeping only what some
+    term begins with. So the work depends on the words found, not on the number of terms.
     """
-    nested = [[word_variants(w) for w in term_words(t)] for t in term_list]
-    nested = [t for t in nested if t]
-    if not nested:
-        return F.lit(False)
-    bare = sorted({w[-1].lstrip("#@") for t in nested for w in t})
-    if any(not re.fullmatch(r"\w+", b, flags=re.ASCII) for b in bare):
-        # a word with other characters can never be a whole token
-        nested = [t for t in nested
-                  if all(re.fullmatch(r"\w+", w[-1].lstrip("#@"), flags=re.ASCII) for w in t)]
-        if not nested:
-            return F.lit(False)
-        bare = sorted({w[-1].lstrip("#@") for t in nested for w in t})
-    # One JSON constant, which Spark folds while planning, however long the list is.
-    terms_lit = F.from_json(F.lit(json.dumps(nested)), "array<array<array<string>>>")
-    hits = candidate_tokens(text, bare)
-    return F.exists(F.array(hits), lambda m: F.exists(
-        terms_lit, lambda t: F.forall(t, lambda w: F.arrays_overlap(m, w))))
+    keys = {term_key(words) for words in map(term_words, term_list)
+            # a word with other characters can never be a whole token
+            if words and all(re.fullmatch(r"[#@]?\w+", w, flags=re.ASCII) for w in words)}
+    if not keys:
+        return F.array().cast("array<string>")
+    words = {w for key in keys for w in key.split(" ")}
+    found = F.array_distinct(F.filter(word_tokens(text, any(w[0] in "#@" for w in words)),
+                                      lambda w: w.isNotNull()))
+    found = F.call_function("filter", found, _one_of(words))
+    longest = max(key.count(" ") for key in keys) + 1
+    if longest == 1:
+        return found
+    starts = {" ".join(key.split(" ")[:n + 1]) for key in keys for n in range(key.count(" ") + 1)}
+
+    def longer(reached: Column, words: Column) -> Column:
+        joined = F.flatten(F.transform(reached, lambda start: F.transform(
+            words, lambda w: F.concat(start, F.lit(" "), w))))
+        return F.array_union(reached, F.call_function("filter", joined, _one_of(starts)))
+
+    # A one-element array binds the words found to a name, so they are worked out once a row.
+    reached = F.flatten(F.transform(F.array(found), lambda words: F.aggregate(
+        F.sequence(F.lit(2), F.lit(longest)), F.call_function("filter", words, _one_of(starts)),
+        lambda reached, _: longer(reached, words))))
+    return F.call_function("filter", reached, _one_of(keys))
+
+
+def track_condition(text: Column, term_list: list[str]) -> Column:
+    """True when, for some term, every word of it is among the text's tokens."""
+    return F.size(matched_terms(text, term_list)) > 0
 
 
 def inline_terms(terms: DataFrame) -> list[str]:

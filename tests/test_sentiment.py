@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 
 import brute
 import pyarrow.parquet as pq
@@ -97,6 +98,23 @@ def test_long_watch_lists_track_the_same_posts(spark, small_dir):
     assert ids(terms.select("pos", "term").union(more)) == ids(terms)
 
 
+def test_ten_thousand_terms_match_like_plain_python(spark, small_dir):
+    from sabia.operators.filters import matched_terms, term_key, term_words
+
+    texts = [r.text for r in spark.read.parquet(f"{small_dir}/statuses.parquet").select("text").limit(300).collect()]
+    known = sorted({w for t in texts if t for w in brute.track_tokens(t)})
+    rng = random.Random(7)
+    # invented terms: most hold a word that no post has
+    terms = [" ".join([*rng.choices(known, k=rng.randint(1, 3)), *([f"zz{i}"] if i % 50 else [])])
+             for i in range(10_000)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string") \
+        .select("text", matched_terms(F.col("text"), terms).alias("terms")).collect()
+    possible = [t for t in terms if " zz" not in t]
+    assert any(r.terms for r in rows)
+    for r in rows:
+        assert sorted(r.terms or []) == sorted({term_key(term_words(t)) for t in possible if brute.tracked(r.text, [t])})
+
+
 def test_follow_filter_emits_each_row_once(spark):
     posts = spark.createDataFrame([(1, 10, "x"), (2, 11, "tema"), (3, 10, "tema"), (4, 12, "y")],
                                   "id long, uid long, text string") \
