@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def _score_aggs() -> list[Column]:
     return [
         F.count("*").alias("words"),
@@ -35,6 +34,11 @@ def user_sentiment(words: DataFrame) -> DataFrame:
         .select("nome", "posts", "words", "negative", "positive", "valence")
 
 
+def share_kind_sentiment(words: DataFrame) -> DataFrame:
+    """Sentiment by day and ``kind`` of post."""
+    return words.groupBy("dt", "kind").agg(F.countDistinct("id").alias("posts"), *_score_aggs())
+
+
 def geo_sentiment_grid(words: DataFrame) -> DataFrame:
     located = words.where(~((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0)))
     return located.groupBy(F.floor("latitude").try_cast("int").alias("cell_lat"),

@@ -12,7 +12,7 @@ from sabia.operators.sentiment import collected_posts, sentiment_words
 from sabia.plans.sentiment import READ_WATCHLIST_SQL, fold_sql, load_stopwords, load_terms
 from sabia.sinks.files import write_table, write_time_partitioned
 from sabia.sinks.messages import publish
-from sabia.sources.tables import (read_affect_lexicon, read_polarity_lexicon,
+from sabia.sources.tables import (landed_json, read_affect_lexicon, read_polarity_lexicon,
                                   read_raw_messages, read_table)
 
 
@@ -24,6 +24,12 @@ def parse_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.parse_statuses(read_raw_messages(spark, tables_dir))
 
 
+def json_posts(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed posts streamed from text files of JSON messages, as a source for the streaming jobs."""
+    lines = landed_json(spark, path, max_files_per_trigger)
+    return M.parse_posts(lines.withColumn("seq", F.lit(None).cast("long"))).drop("seq")
+
+
 def control_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.control_notices(read_raw_messages(spark, tables_dir))
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sabia.operators import reach, vocabulary
+from sabia.operators import reach, tracking, vocabulary
+from sabia.operators.filters import inline_terms
 from sabia.operators.graph import influence
-from sabia.operators.posts import mention_graph_edges
+from sabia.operators.posts import hashtag_trends_hourly, mention_graph_edges
+from sabia.operators.projections import created_ts
 from sabia.operators.sentiment import collected_posts, sentiment_words
-from sabia.operators.word_stats import tweet_sentiment
+from sabia.operators.word_stats import share_kind_sentiment, tweet_sentiment
 from sabia.plans.sentiment import load_stopwords, load_terms, sentiment_backfill
 from sabia.session import work_path
 from sabia.sinks.files import write_table
@@ -97,3 +99,41 @@ def mention_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = mention_graph_edges(read_statuses(spark, tables_dir)).toDF("src", "dst", "weight")
     return influence(edges).select(F.col("node").alias("user_id"), "influence",
                                    F.col("links_in").alias("mentioned_by"))
+
+
+def tracked_term_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily reach and sentiment of each tracked term, to compare subjects and find idle terms.
+
+    The kept posts are stored once, as they are matched and scored.
+    """
+    terms = inline_terms(load_terms(spark, tables_dir))
+    path = work_path(spark, "tracked_posts")
+    write_table(reach.first_deliveries(collected_posts(read_statuses(spark, tables_dir), terms)), path)
+    posts = spark.read.parquet(path)
+    words = sentiment_words(posts, read_polarity_lexicon(spark, tables_dir),
+                            read_affect_lexicon(spark, tables_dir), load_stopwords(spark, tables_dir))
+    return tracking.term_report(posts.select(
+        "id", F.to_date(created_ts()).alias("dt"), F.col("user.id").alias("author"), "text"), words, terms)
+
+
+def track_term_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words to add to the watch list, with the posts that each would bring."""
+    posts = reach.first_deliveries(read_statuses(spark, tables_dir).select("id", "received_at", "text"))
+    return tracking.term_suggestions(posts, inline_terms(load_terms(spark, tables_dir)),
+                                     load_stopwords(spark, tables_dir))
+
+
+def hashtag_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a hashtag is used far more than in the day before."""
+    return tracking.hashtag_bursts(hashtag_trends_hourly(read_statuses(spark, tables_dir)).checkpoint()
+                                   .drop("occurrences"))
+
+
+def repost_split_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily word sentiment of original posts, reposts and quotes apart."""
+    kind = F.when(F.col("retweeted_status_id").isNotNull(), "retweet") \
+        .when(F.col("quoted_status_id").isNotNull(), "quote").otherwise("original")
+    posts = collected_posts(read_table(spark, tables_dir, "later_statuses"), load_terms(spark, tables_dir))
+    return share_kind_sentiment(sentiment_words(
+        posts.withColumn("kind", kind), read_polarity_lexicon(spark, tables_dir),
+        read_affect_lexicon(spark, tables_dir), load_stopwords(spark, tables_dir), extra=["kind"]))

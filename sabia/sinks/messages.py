@@ -10,42 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def message_columns(df: DataFrame) -> DataFrame:
-    cols = [c for c in ("topic", "key", "value") if c in df.columns]
-    return df.select(*cols)
-
-
 def publish(df: DataFrame, sink_format: str = "kafka", path: str | None = None,
             options: dict[str, str] | None = None, mode: str = "append") -> None:
     """Write a batch of messages (``topic``, ``key``, ``value``).
 
     For Kafka, ``options`` carries ``kafka.bootstrap.servers`` and producer
     settings such as ``kafka.acks`` ("all" waits for every in-sync replica).
+    Other columns, such as ``seq``, reach only file sinks.
     """
-    writer = message_columns(df).write.format(sink_format).options(**(options or {}))
     if sink_format == "kafka":
-        writer.save()
+        df.select(*[c for c in ("topic", "key", "value") if c in df.columns]) \
+            .write.format("kafka").options(**(options or {})).save()
     else:
-        writer.mode(mode).save(path)
-
-
-def publish_stream(df: DataFrame, checkpoint: str, sink_format: str = "kafka",
-                   path: str | None = None, options: dict[str, str] | None = None,
-                   trigger: dict | None = None):
-    """Start a streaming query that publishes every message; returns the query."""
-    writer = (message_columns(df).writeStream.format(sink_format)
-              .option("checkpointLocation", checkpoint).options(**(options or {})))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    if sink_format in ("kafka", "console", "memory"):
-        return writer.start()
-    return writer.start(path)
-
-
-def echo_records(df: DataFrame, checkpoint: str, trigger: dict | None = None):
-    """Print each published record (as JSON text) to the console sink."""
-    writer = (df.writeStream.format("console").option("truncate", "false")
-              .option("checkpointLocation", checkpoint))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+        df.write.format(sink_format).options(**(options or {})).mode(mode).save(path)

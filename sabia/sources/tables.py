@@ -48,9 +48,14 @@ def _stream_reader(spark: SparkSession, schema, path: str,
     return reader, path
 
 
-def read_status_stream(spark: SparkSession, path: str,
+def read_status_stream(spark: SparkSession, path: str | DataFrame,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed posts as an unbounded stream of Parquet files, with the declared schema."""
+    """Typed posts as an unbounded stream of Parquet files, with the declared schema.
+
+    A stream of typed posts, such as ``parse_posts`` makes of raw lines, is taken as it is.
+    """
+    if isinstance(path, DataFrame):
+        return path
     reader, location = _stream_reader(spark, STATUS_ROW, path, max_files_per_trigger)
     return reader.parquet(location)
 
@@ -66,16 +71,22 @@ def read_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_messages").distinct()
 
 
-def landed_lines(spark: SparkSession, path: str,
+def landed_lines(spark: SparkSession, path: str | DataFrame,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw feed lines as an unbounded stream of Parquet files, repeated ones included."""
+    """Raw feed lines as an unbounded stream, repeated ones included.
+
+    ``path`` names a folder of Parquet files. A stream that already has the
+    lines, such as ``read_raw_message_topic`` gives, is taken as it is.
+    """
+    if isinstance(path, DataFrame):
+        return path
     reader, location = _stream_reader(spark, RAW_MESSAGE, path, max_files_per_trigger)
     return reader.parquet(location)
 
 
-def read_raw_message_stream(spark: SparkSession, path: str,
+def read_raw_message_stream(spark: SparkSession, path: str | DataFrame,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw feed lines as an unbounded stream of Parquet files, one row per ``seq``.
+    """Raw feed lines as an unbounded stream (see ``landed_lines``), one row per ``seq``.
 
     Every ``seq`` seen so far stays in the checkpointed state. There is no
     watermark: it would also drop lines that arrive long after newer ones, as
@@ -84,6 +95,17 @@ def read_raw_message_stream(spark: SparkSession, path: str,
     return landed_lines(spark, path, max_files_per_trigger).dropDuplicates(["seq"])
 
 
+def landed_json(spark: SparkSession, path: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """``received_at, value`` of an unbounded stream of text files with one JSON message a line.
+
+    A line counts as received when its file was written.
+    """
+    reader, location = _stream_reader(spark, "value string", path, max_files_per_trigger)
+    return reader.text(location).select(
+        F.col("_metadata.file_modification_time").alias("received_at"), "value")
+
+
 def read_watchlist_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "watchlist").select("line_no", "line")
 

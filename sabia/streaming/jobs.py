@@ -21,12 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sabia.functions.text import normalize_tag
 from sabia.operators.filters import inline_terms
-from sabia.operators.messages import parse_posts
+from sabia.operators.messages import message_kind, parse_posts
 from sabia.operators.projections import split_user
 from sabia.operators.publish import (avro_messages, flat_json, flat_posts, flat_rejects,
                                      hashtag_messages, keyed_hashtag_messages)
 from sabia.operators.sentiment import collected_posts, sentiment_words
 from sabia.plans.sentiment import load_stopwords, load_terms
+from sabia.sinks.files import write_table
+from sabia.sinks.messages import publish
 from sabia.sources.tables import (read_affect_lexicon, read_followed_users,
                                   read_polarity_lexicon, read_raw_message_stream,
                                   read_status_stream, table_path)
@@ -291,10 +293,10 @@ def start_sentiment_minutes(spark: SparkSession, source: str, tables_dir: str, o
             .option("checkpointLocation", checkpoint).trigger(**trigger).start(out_path))
 
 
-def start_avro_publisher(spark: SparkSession, source: str, tables_dir: str, topic: str,
+def start_avro_publisher(spark: SparkSession, source: str | DataFrame, tables_dir: str, topic: str,
                          checkpoint: str, rejects_path: str, sink_format: str = "kafka",
                          sink_path: str | None = None,
-                         sink_options: dict[str, str] | None = None, echo: bool = False,
+                         sink_options: dict[str, str] | None = None, echo_rows: int = 0,
                          trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Publish flat Avro records of kept posts from raw feed lines, as a stream.
@@ -303,28 +305,51 @@ def start_avro_publisher(spark: SparkSession, source: str, tables_dir: str, topi
     unparsable lines publish nothing. Posts by followed accounts or with
     tracked terms are flattened; complete records go to the message sink
     (keyless, binary), incomplete ones to the rejects table with the first
-    missing field. Each output is its own query with its own checkpoint, so
-    a restart resumes every one where it stopped. ``echo`` adds a console
-    query printing each published record as JSON.
+    missing field. ``echo_rows`` prints up to so many published records of
+    each batch as JSON.
+
+    One query reads and parses every line once for all outputs. File outputs get a folder
+    for each batch, which a repeated batch overwrites; a Kafka topic may get
+    the last batch twice after a crash, and never loses one.
     """
-    trigger = trigger or ONE_MINUTE
     lines = read_raw_message_stream(spark, source, max_files_per_trigger)
     terms = inline_terms(load_terms(spark, tables_dir))
-    flat = flat_posts(parse_posts(lines, keep_value=True), read_followed_users(spark, tables_dir),
-                      terms)
-    messages = avro_messages(flat, topic).select("topic", "value")
-    writer = (messages.writeStream.format(sink_format).options(**(sink_options or {}))
-              .option("checkpointLocation", f"{checkpoint}/messages").trigger(**trigger))
-    queries = [writer.start(sink_path) if sink_path else writer.start()]
-    queries.append(flat_rejects(flat).writeStream.format("parquet")
-                   .option("checkpointLocation", f"{checkpoint}/rejects")
-                   .trigger(**trigger).start(rejects_path))
-    if echo:
-        queries.append(flat_json(flat).writeStream.format("console")
-                       .option("truncate", "false")
-                       .option("checkpointLocation", f"{checkpoint}/echo")
-                       .trigger(**trigger).start())
-    return queries
+    posts = parse_posts(lines, keep_value=True)
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        followed = read_followed_users(batch.sparkSession, tables_dir)
+        flat = flat_posts(batch, followed, terms).persist()
+        try:
+            target = f"{sink_path}/batch_id={batch_id}" if sink_path else None
+            publish(avro_messages(flat, topic), sink_format, target, sink_options, "overwrite")
+            write_table(flat_rejects(flat), f"{rejects_path}/batch_id={batch_id}")
+            if echo_rows:
+                flat_json(flat).show(echo_rows, truncate=False)
+        finally:
+            flat.unpersist()
+
+    return [posts.writeStream.foreachBatch(publish_batch)
+            .option("checkpointLocation", f"{checkpoint}/publisher")
+            .trigger(**(trigger or ONE_MINUTE)).start()]
+
+
+def start_raw_landing(spark: SparkSession, source: str | DataFrame, out_path: str, checkpoint: str,
+                      files_per_folder: int = 4, trigger: dict | None = None,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Land every raw feed line once, as received, below ``dt=/hour=/kind=`` of its arrival.
+
+    Lines of every kind are kept, broken ones too, so that any job can be run again from them.
+    The numbers of all landed lines stay in the checkpointed state, and the file sink
+    commits whole batches, so neither a repeated message nor a restart lands a line twice.
+    A batch adds at most ``files_per_folder`` files to a folder; more of them share a busy hour
+    among more tasks.
+    """
+    lines = read_raw_message_stream(spark, source, max_files_per_trigger).select(
+        "seq", "received_at", message_kind(F.col("value")).alias("kind"), "value",
+        F.to_date("received_at").alias("dt"), F.hour("received_at").alias("hour"))
+    spread = lines.repartition("dt", "hour", "kind", F.pmod(F.xxhash64("seq"), F.lit(files_per_folder)))
+    return (spread.writeStream.format("parquet").outputMode("append").partitionBy("dt", "hour", "kind")
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or ONE_MINUTE)).start(out_path))
 
 
 def _drain(queries: list[StreamingQuery]) -> None:
@@ -398,3 +423,42 @@ def sentiment_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     f"{work}/out", f"{work}/checkpoint",
                 trigger=AVAILABLE_NOW)])
     return spark.read.parquet(f"{work}/out")
+
+
+def _published(spark: SparkSession, tables_dir: str, topic: str) -> str:
+    """Run the Avro publisher over the landed lines; return the folder of its outputs."""
+    work = work_path(spark, "avro_publisher")
+    _drain(start_avro_publisher(spark, table_path(tables_dir, "raw_messages"), tables_dir, topic,
+                                f"{work}/checkpoint", f"{work}/rejects", "parquet", f"{work}/messages",
+                                trigger=AVAILABLE_NOW))
+    return work
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch_id")
+
+
+def avro_publisher(spark: SparkSession, tables_dir: str, topic: str = "firehose") -> DataFrame:
+    """Run the Avro publisher over the landed lines; return the published messages."""
+    return _read_batches(spark, f"{_published(spark, tables_dir, topic)}/messages",
+                         "seq long, topic string, value binary")
+
+
+def flat_tweet_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the Avro publisher over the landed lines; return the posts it could not publish."""
+    return _read_batches(spark, f"{_published(spark, tables_dir, 'firehose')}/rejects",
+                         "seq long, reason string, value string")
+
+
+def land_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw feed and return the stored lines."""
+    work = work_path(spark, "land_raw_topic")
+    _drain([start_raw_landing(spark, table_path(tables_dir, "raw_messages"), f"{work}/lines",
+                              f"{work}/checkpoint", trigger=AVAILABLE_NOW)])
+    return spark.read.schema(LANDED_SCHEMA).parquet(f"{work}/lines").select(
+        "seq", "received_at", "kind", "value", "dt", "hour")
+
+
+LANDED_SCHEMA = "seq long, received_at timestamp, value string, dt date, hour int, kind string"
