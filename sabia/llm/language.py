@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sabia.llm.common import fold, saved, small_batches
@@ -75,12 +75,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(list(groups.values()), pa.int64())], ["lang", "grp", "n"])
 
 
-def learn_languages(docs: DataFrame, max_labelled: int = 20_000, max_groups: int = 200_000
+def learn_languages(docs: DataFrame, max_labelled: int = 20_000, max_groups: int = 50_000
                     ) -> dict:
     """A model for ``label_languages`` from documents outside fold 0 that have a ``lang``.
 
-    About ``max_labelled`` of them, drawn by a hash of their id, are read. The
-    ``max_groups`` most frequent letter groups are kept. Rows with a null id,
+    About ``max_labelled`` of them, drawn by a hash of their id, are read. Of each language
+    the ``max_groups`` most frequent letter groups are kept, so a rare one is learnt too. Rows with a null id,
     text or language teach nothing.
     """
     small_batches(docs.sparkSession)
@@ -91,7 +91,9 @@ def learn_languages(docs: DataFrame, max_labelled: int = 20_000, max_groups: int
                        & F.col("text").isNotNull())
     groups = saved(drawn.select("text", "lang").mapInArrow(_count, "lang string, grp string, n long")
                    .groupBy("lang", "grp").agg(F.sum("n").alias("n")))
-    top = groups.orderBy(F.desc("n"), "lang", "grp").limit(max_groups).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "grp"))
+    top = groups.withColumn("place", place) \
+        .where((F.col("place") <= max_groups) | F.col("grp").startswith("script:")).collect()
     langs = sorted({r["lang"] for r in top})
     counts: dict[str, list[int]] = {}
     for r in top:

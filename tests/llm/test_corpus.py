@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sabia.llm import (decontaminate, exact_dedup, jaccard_join, language, mixing, ppm, quality,
@@ -281,6 +282,17 @@ def test_toxicity_and_quality_learn_from_labels(spark, odd, none):
         assert quality.resample_by_quality(empty, labels.limit(0)).count() == empty.count()
 
 
+def test_rare_languages_are_learnt_beside_frequent_ones(spark):
+    # made-up texts: one language has a hundred times the words of the other
+    docs = spark.createDataFrame(
+        [(i, "the green house stands near the old river", "en") for i in range(500)]
+        + [(i, "stary dom stoi przy rzece", "pl") for i in range(500, 505)], "doc_id long, text string, lang string")
+    model = language.learn_languages(docs, max_groups=10)
+    assert model["langs"] == ["en", "pl"]
+    got = docs.select("lang", language.label_languages(model)(F.col("text"))["lang"].alias("found")).distinct()
+    assert sorted(tuple(r) for r in got.collect()) == [("en", "en"), ("pl", "pl")]
+
+
 def test_languages_of_mixed_text(spark, none):
     # Two invented languages that differ in their letters.
     one = ["bala", "mabala", "lamba", "balamba", "alabama"]
