@@ -284,10 +284,12 @@ def test_toxicity_and_quality_learn_from_labels(spark, odd, none):
 
 def test_rare_languages_are_learnt_beside_frequent_ones(spark):
     # made-up texts: one language has a hundred times the words of the other
+    text = "the green house stands near the old river"
     docs = spark.createDataFrame(
-        [(i, "the green house stands near the old river", "en") for i in range(500)]
+        [(i, text, "en") for i in range(500)]
         + [(i, "stary dom stoi przy rzece", "pl") for i in range(500, 505)], "doc_id long, text string, lang string")
-    model = language.learn_languages(docs, max_groups=10)
+    room = len({group for word in text.split() for group in language.letter_groups(word)})
+    model = language.learn_languages(docs, max_groups=room + 1)
     assert model["langs"] == ["en", "pl"]
     got = docs.select("lang", language.label_languages(model)(F.col("text"))["lang"].alias("found")).distinct()
     assert sorted(tuple(r) for r in got.collect()) == [("en", "en"), ("pl", "pl")]
