@@ -172,6 +172,23 @@ def test_mix_reaches_targets(spark, odd, none):
     assert mixing.mix_sources(none).count() == 0 == mixing.training_order(none).count()
 
 
+def test_mix_follows_the_weights_over_time(spark):
+    rows = [(i, "w " * (1 + i % 9), f"s{i % 3}") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs).collect()
+    # The rows come as the run first reads them, with those that it never reads at the end.
+    firsts = [(r.first_position is None, r.first_position or 0.0) for r in mixed]
+    assert firsts == sorted(firsts) and firsts[-1][0]
+    assert all(r.taken == len(r.positions) * r["size"] and r.positions == sorted(r.positions) for r in mixed)
+    for source, ramp in zip(("s0", "s1", "s2"), mixing.RAMPS):
+        target = next(r.target for r in mixed if r.source == source)
+        for time in (0.25, 0.5, 0.75, 1.0):
+            read = sum(r["size"] * sum(p <= time for p in r.positions) for r in mixed if r.source == source)
+            assert abs(read - target * ((1 - ramp) * time + ramp * time * time)) <= 9
+    assert sorted(p for r in mixed for p in r.positions) \
+        == [r.position for r in mixing.training_order(docs).collect()]
+
+
 def test_training_order_keeps_every_column(spark):
     rows = [(i, "w " * 9, "a", i, i * 2, i * 3, i * 4) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id long, _position long, "
