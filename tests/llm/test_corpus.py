@@ -7,6 +7,7 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -142,6 +143,15 @@ def test_repeats_of_a_run_with_many_surroundings(spark):
         assert counted[i].kept == "".join(c for k, c in enumerate(text) if k not in gone).encode()
 
 
+def test_words_of_accented_texts_are_found_fast():
+    assert language.words_of("L'été e\u0301té x² ½ a①b \u0301c हिन्दी") \
+        == ["l", "été", "e\u0301té", "x", "a", "b", "c", "हिन्दी"]
+    text = "où était le château " * 100_000
+    start = time.process_time()
+    assert len(language.words_of(text)) == 400_000
+    assert time.process_time() - start < 2
+
+
 def test_contained_items(spark, odd, none):
     items = spark.createDataFrame([(1, prose(120, 1).upper()), (2, prose(30, 55)), (3, None),
                                    (4, "one two"), (4, "one two")], "item_id long, text string")
