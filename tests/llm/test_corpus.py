@@ -279,6 +279,17 @@ def test_rare_contexts_count_however_few_the_tasks_hold(odd):
     whole = scores()
     for max_grams in (0, 50, 1000):
         assert scores(max_grams=max_grams) == pytest.approx(whole, rel=1e-6)
+    assert scores(max_grams=50, max_common=5, block_size=100) == pytest.approx(whole, rel=1e-6)
+
+
+def test_texts_ask_once_for_the_rare_words_and_bytes_they_share():
+    block = ppm._Block()
+    for i in range(50):
+        block.add((i, False, 3, 1, -1.0, -2.0), [b"rare", b"rarer"], ppm.np.array([7, 5, 7], ppm.np.uint64))
+    row = block.row().to_pylist()[0]
+    assert (row["words"], row["grams"]) == ([b"rare", b"rarer"], [5, 7])
+    assert (row["word_at"], row["gram_at"]) == ([0, 1] * 50, [1, 0, 1] * 50)
+    assert [doc["doc_id"] for doc in row["docs"]] == list(range(50))
 
 
 def test_toxicity_catches_misspellings_and_spares_quotation():
