@@ -10,11 +10,12 @@ import re
 import time
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sabia.llm import (decontaminate, exact_dedup, jaccard_join, language, mixing, ppm, quality,
+from sabia.llm import (common, decontaminate, exact_dedup, jaccard_join, language, mixing, ppm, quality,
                        repeats, toxicity, url_filter)
 
 DOCS = "doc_id long, text string, lang string, source string, score string"
@@ -229,6 +230,16 @@ def test_pipeline_over_small_tables(spark, scratch):
     assert {r.doc_id for r in got} <= kept - {103}
 
 
+def test_written_texts_leave_memory_in_small_groups(spark, scratch):
+    common.small_batches(spark)
+    text = F.concat(*[F.sha2(F.concat_ws("-", "id", F.lit(i)).cast("binary"), 512) for i in range(10)])
+    spark.range(0, 40_000, 1, 1).select(text.alias("text")).write.parquet(f"{scratch}/texts")
+    file, = pq.ParquetDataset(f"{scratch}/texts").files
+    groups = pq.ParquetFile(file).metadata
+    assert groups.num_rows == 40_000
+    assert max(groups.row_group(i).total_byte_size for i in range(groups.num_row_groups)) < 24 << 20
+
+
 def test_url_verdicts(spark):
     urls = ["http://a.example.org/es/1", "https://EXAMPLE.org/en/12?x#y", "http://b.org/q",
             "http://x.com/de/9", "http://x.com/fr/", "http://org", "ftp", None,
