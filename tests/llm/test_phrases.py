@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from sabia.llm import phrases
 
 TEXTS = "text string, lang string, phrase string, code long"
@@ -56,6 +58,20 @@ def test_phrases_of_any_shards(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_counts_of_many_shards_are_sent_once():
+    shard = {"lang": ["en", "en", "fr"], "code": [1, None, 1], "times": [2, 3, 4]}
+    shards = [pa.RecordBatch.from_pydict(shard)] * 50
+    for most in (1000, 7, 1):  # with little room, some are sent earlier
+        sent = [tuple(row.values()) for batch in phrases.summed(iter(shards), "times", most)
+                for row in batch.to_pylist()]
+        total = Counter()
+        for lang, code, times in sent:
+            total[lang, code] += times
+        assert total == {("en", 1): 100, ("en", None): 150, ("fr", 1): 200}
+        assert len(sent) == 3 or most < 6
+    assert not list(phrases.summed(iter([]), "times"))
+
+
 def test_scores_pass_64_bits(spark):
     # Counts of a corpus of ten trillion words, as no test could hold one.
     n = 10 ** 13
