@@ -144,6 +144,29 @@ def test_repeats_of_a_run_with_many_surroundings(spark):
         assert counted[i].kept == "".join(c for k, c in enumerate(text) if k not in gone).encode()
 
 
+def test_repeats_of_texts_that_share_an_id(spark):
+    passage = prose(60, 80)
+    rows = [(1, passage + prose(40, 81)), (1, prose(100, 82)), (None, prose(30, 83) + passage),
+            (None, prose(100, 84)), (2, prose(90, 85))]
+    got = {r.kept: r.n_removed for r in repeats.without_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    size = len(passage)
+    assert got == {rows[0][1][size:].encode(): size, rows[2][1][:-size].encode(): size,
+                   **{text.encode(): 0 for _, text in (rows[1], rows[3], rows[4])}}
+
+
+def test_repeats_shuffle_texts_once_and_never_join_strings(spark):
+    docs = spark.createDataFrame([(i, prose(60, 90 + i % 3)) for i in range(6)], "doc_id long, text string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = repeats.without_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("ReusedExchange") == 1
+    assert re.findall(r"(\w+Join) \[(\w+)#", plan) == [("SortMergeJoin", "id")] * 2
+
+
 def test_words_of_accented_texts_are_found_fast():
     assert language.words_of("L'été e\u0301té x² ½ a①b \u0301c हिन्दी") \
         == ["l", "été", "e\u0301té", "x", "a", "b", "c", "हिन्दी"]
